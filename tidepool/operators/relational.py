@@ -209,29 +209,58 @@ def selectivity_profile(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     )
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((0, 0) if v is None else (1, v) for v in row)
+
+
+def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None = None,
+                  sample_rows_per_bucket: int = 64, seed: int = 17) -> tuple[DataFrame, int]:
+    """Tag rows with ``_bucket``: contiguous ranges of the ``order_by`` tuple, balanced by a
+    sample.
+
+    The bounds are sampled once and embedded as literals, so every branch of a plan
+    assigns each row the same bucket (unlike a partition id, which depends on how each
+    branch's exchange ran).  Bounds are whole key tuples, so a run of equal leading
+    values is still split across buckets.  At most ``buckets * sample_rows_per_bucket``
+    sampled keys reach the driver.  Returns the tagged frame and the bucket count.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    if n <= 1 or total == 0:
+        return df.withColumn("_bucket", F.lit(0)), 1
+    fraction = min(1.0, n * sample_rows_per_bucket / total)
+    sample = sorted((tuple(r) for r in df.select(*order_by).sample(False, fraction, seed).collect()),
+                    key=_sort_key)
+    step = max(1, len(sample) // n)
+    bounds = [sample[i] for i in range(step, len(sample), step)][: n - 1]
+    key = F.struct(*[F.col(c) for c in order_by])
+    bucket = F.lit(0)
+    for b in bounds:
+        lit_bound = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)])
+        bucket = bucket + F.when(key >= lit_bound, 1).otherwise(0)
+    return df.withColumn("_bucket", bucket), len(bounds) + 1
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "n",
-                partitions: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Dense, repeatable 1-based numbering in a total order without a one-partition window.
 
-    The rows are range-partitioned on the order, numbered inside each partition, and
-    shifted by the row counts of all earlier partitions.  Only one count per partition
-    travels to the driver-side prefix sum, broadcast back as a small table.  ``order_by``
-    must be a total order (end it with a key).
+    Rows are split into sampled key ranges, numbered inside each range by a window
+    partitioned on the range, and shifted by the row counts of all earlier ranges (one
+    count per range, prefix-summed and broadcast).  ``order_by`` must be a total order
+    (end it with a key).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    tagged, _ = range_buckets(df, order_by, buckets)
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
-        "_part",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)
-            .drop("_mid", "_part", "_local", "_offset"))
+        "_bucket",
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+    return (tagged.join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, F.col("_offset") + local)
+            .drop("_bucket", "_offset"))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: Sequence[str],
