@@ -100,3 +100,13 @@ def test_pagerank_matches_python(spark, sf001):
     assert [r.iata for r in top] == want
     cmp = P.ranking_comparison(spark, sf001).collect()
     assert {r.iata for r in cmp} >= set(want)
+
+
+def test_communities_raise_modularity(spark, sf001):
+    from tidepool.operators import graph as G
+    g = P.load_air_graph(spark, sf001)
+    comm, q = G.louvain_local_moves(g.airports, g.edges, rounds=6)
+    assert q > 0.0
+    assert comm.count() == g.airports.count()
+    rows = P.airport_communities(spark, sf001).collect()
+    assert rows and all(0 < r.top_country_share <= 1 for r in rows)

@@ -152,3 +152,69 @@ def detach_delete(vertices: DataFrame, edges: DataFrame, predicate: Column) -> t
     kept_e = (edges.join(gone, edges.src == gone._g, "left_anti")
               .join(gone, edges.dst == gone._g, "left_anti"))
     return kept_v, kept_e
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Symmetric weighted adjacency ``(u, v, w)``: each directed edge adds weight 1 to both
+    directions of its pair; self-loops are left out of the moves."""
+    pairs = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    w = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    return w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
+        w.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))
+
+
+def modularity(adj: DataFrame, comm: DataFrame) -> float:
+    """Newman modularity of a partition of the symmetric adjacency."""
+    two_m = adj.agg(F.sum("w")).first()[0] or 0.0
+    if two_m == 0:
+        return 0.0
+    cu = comm.select(F.col("v").alias("u"), F.col("c").alias("cu"))
+    inside = (adj.join(cu, "u").join(comm.select("v", F.col("c").alias("cv")), "v")
+              .where(F.col("cu") == F.col("cv")).agg(F.sum("w")).first()[0] or 0.0)
+    deg = adj.groupBy("u").agg(F.sum("w").alias("k"))
+    tot = deg.join(cu, "u").groupBy("cu").agg(F.sum("k").alias("t"))
+    sq = tot.agg(F.sum(F.col("t") * F.col("t"))).first()[0] or 0.0
+    return inside / two_m - sq / (two_m * two_m)
+
+
+def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int = 10, seed: int = 11) -> tuple[DataFrame, float]:
+    """Modularity communities by the local-moving phase of Louvain (Blondel et al., 2008).
+
+    Each round every vertex in a hashed half of the vertices (the half alternates, so
+    simultaneous moves cannot swap back and forth) moves to the neighbouring community
+    with the largest modularity gain, if positive.  Rounds stop when nothing moves or
+    modularity stops rising.  Returns ``(v, c)`` and the final modularity.
+    """
+    adj = _cut(_undirected(edges))
+    two_m = adj.agg(F.sum("w")).first()[0] or 0.0
+    deg = _cut(adj.groupBy("u").agg(F.sum("w").alias("k")))
+    comm = _cut(vertices.select(F.col("iata").alias("v")).withColumn("c", F.col("v")))
+    best_q = modularity(adj, comm)
+    if two_m == 0:
+        return comm, best_q
+    for rnd in range(rounds):
+        cu = comm.select(F.col("v").alias("u"), F.col("c").alias("cn"))
+        k_in = adj.join(cu, "u").groupBy("v", "cn").agg(F.sum("w").alias("k_in"))
+        tot = deg.join(comm.withColumnRenamed("v", "u"), "u").groupBy(F.col("c").alias("cn")).agg(
+            F.sum("k").alias("tot"))
+        own = comm.join(deg.withColumnRenamed("u", "v"), "v")
+        cand = k_in.join(tot, "cn").join(own, "v")
+        tot_wo = F.when(F.col("cn") == F.col("c"), F.col("tot") - F.col("k")).otherwise(F.col("tot"))
+        gain = F.col("k_in") - F.col("k") * tot_wo / F.lit(two_m)
+        scored = cand.withColumn("gain", gain)
+        stay = scored.where(F.col("cn") == F.col("c")).select("v", F.col("gain").alias("stay"))
+        best = scored.groupBy("v").agg(F.max(F.struct("gain", F.col("cn").alias("cn"))).alias("b"))
+        movers = (F.pmod(F.xxhash64("v", F.lit(seed + rnd)), F.lit(2)) == 0)
+        moves = (best.join(stay, "v", "left").join(comm, "v")
+                 .where(movers & (F.col("b.gain") > F.coalesce("stay", F.lit(0.0)) + F.lit(1e-12))
+                        & (F.col("b.cn") != F.col("c")))
+                 .select("v", F.col("b.cn").alias("new_c")))
+        if moves.isEmpty():
+            continue
+        proposal = _cut(comm.join(moves, "v", "left").select("v", F.coalesce("new_c", "c").alias("c")))
+        q = modularity(adj, proposal)
+        if q <= best_q + 1e-12:
+            continue
+        comm, best_q = proposal, q
+    return comm, best_q

@@ -273,3 +273,20 @@ gone AS (SELECT iata FROM ap WHERE country = (SELECT country FROM c))
 SELECT src, dst, airline, stops FROM e
 WHERE src NOT IN (SELECT iata FROM gone) AND dst NOT IN (SELECT iata FROM gone)
 """
+
+
+def airport_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Modularity communities of the route graph, summarised by country: per community its
+    size, number of countries, most common country and that country's share."""
+    g = load_air_graph(spark, root)
+    comm, q = G.louvain_local_moves(g.airports, g.edges)
+    members = comm.join(g.airports.select(F.col("iata").alias("v"), "country"), "v")
+    named = members.groupBy("c").agg(F.min("v").alias("community"))
+    per_country = members.groupBy("c", "country").agg(F.count(F.lit(1)).alias("n"))
+    summary = per_country.groupBy("c").agg(
+        F.sum("n").alias("airports"), F.count(F.lit(1)).alias("countries"),
+        F.max(F.struct("n", F.negative(F.lit(0)), "country")).alias("top"))
+    return (summary.join(named, "c").select(
+        "community", "airports", "countries", F.col("top.country").alias("top_country"),
+        (F.col("top.n") / F.col("airports")).alias("top_country_share"), F.lit(q).alias("modularity"))
+        .where(F.col("airports") > 1))
