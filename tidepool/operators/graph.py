@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tidepool.session import checkpoint_dir
 
 
+# Rounds of an iterative job between two checkpoints.
+CHECKPOINT_EVERY = 5
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's state in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
@@ -80,7 +84,8 @@ def shortest_paths(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
         frontier = _cut(step)
         if frontier.isEmpty():
             break
-        visited = _cut(visited.unionByName(frontier))
+        # A union of materialised frontiers: cheap to re-read, so it needs no checkpoint.
+        visited = visited.unionByName(frontier)
     return visited
 
 
@@ -112,6 +117,8 @@ def cheapest_paths(edges: DataFrame, source: str, weight: Column, max_rounds: in
         changed = _cut(improved)
         if changed.isEmpty():
             break
+        # ``best`` feeds both the comparison and the update, so it is materialised every
+        # round to keep the plan from re-deriving earlier rounds.
         best = _cut(best.join(changed.select("v"), "v", "left_anti").unionByName(changed))
     return best
 
@@ -135,13 +142,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, dampin
     deg = out_degrees(edges)
     weighted = _cut(edges.select("src", "dst").join(deg, "src").repartition(n, "src"))
     ids = vertices.select(F.col("iata").alias("v"))
-    ranks = _cut(ids.withColumn("score", F.lit(1.0 - damping)))
-    for _ in range(iterations):
+    ranks = ids.withColumn("score", F.lit(1.0 - damping))
+    for i in range(1, iterations + 1):
         contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("score") / F.col("out_degree")).alias("_in")))
-        ranks = _cut(ids.join(contrib.withColumnRenamed("dst", "v"), "v", "left")
-                     .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                             .alias("score")))
+        ranks = (ids.join(contrib.withColumnRenamed("dst", "v"), "v", "left")
+                 .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+                         .alias("score")))
+        # Each round reads the previous ranks once, so a short chain runs as one job; the
+        # chain is cut every few rounds to keep plans and recovery small.
+        if i % CHECKPOINT_EVERY == 0 or i == iterations:
+            ranks = _cut(ranks)
     return ranks
 
 

@@ -2,9 +2,9 @@
 
 Each micro-batch is processed by ``foreachBatch`` with state carried in small tables:
 
-* the largest event time seen so far, from which every record's watermark is derived
-  exactly as it stood at its arrival (records are ordered within the batch, and the
-  batch starts from the maximum of all earlier batches);
+* the largest event time seen so far (kept in the commit table), from which every
+  record's watermark is derived exactly as it stood at its arrival (records are ordered
+  within the batch, and the batch starts from the maximum of all earlier batches);
 * the open windows, ``(window_start, window_end, city, total_fare, trips)``.
 
 A record is late when its window ends at or before its arrival watermark minus the
@@ -32,7 +32,7 @@ ARRIVAL_ORDER = ("log_time", "topic_partition", "log_offset")
 
 
 class WindowState:
-    """Folders of one window job: ``open``, ``marks``, ``sink`` and ``commits``, each by batch."""
+    """Folders of one window job: ``open``, ``sink`` and ``commits``, each by batch."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -41,35 +41,34 @@ class WindowState:
     def path(self, kind: str, batch: int | None = None) -> str:
         return f"{self.base}/{kind}" + ("" if batch is None else f"/batch_id={batch}")
 
-    def last_committed_before(self, batch: int) -> int | None:
+    def last_committed_before(self, batch: int):
+        """``(batch_id, max_event_ts)`` of the newest committed batch before ``batch``."""
         try:
             commits = self.spark.read.parquet(self.path("commits"))
         except Exception:
-            return None
-        return commits.where(F.col("batch_id") < batch).agg(F.max("batch_id")).first()[0]
+            return None, None
+        row = (commits.where(F.col("batch_id") < batch)
+               .agg(F.max(F.struct("batch_id", "max_event_ts")).alias("c")).first()["c"])
+        return (None, None) if row is None else (row["batch_id"], row["max_event_ts"])
 
     def open_windows(self, batch: int | None) -> DataFrame:
         if batch is None:
             return self.spark.createDataFrame([], WINDOW_SCHEMA)
         return self.spark.read.schema(WINDOW_SCHEMA).parquet(self.path("open", batch))
 
-    def max_event(self, batch: int | None):
-        if batch is None:
-            return None
-        return self.spark.read.parquet(self.path("marks", batch)).first()["max_event_ts"]
-
-    def commit(self, batch: int) -> None:
-        (self.spark.createDataFrame([(batch,)], "batch_id long").write.mode("overwrite")
-         .parquet(self.path("commits", batch)))
+    def commit(self, batch: int, max_event_ts) -> None:
+        """Record the batch, with the largest event time seen through it, after its outputs."""
+        (self.spark.createDataFrame([(batch, max_event_ts)], "batch_id long, max_event_ts timestamp")
+         .write.mode("overwrite").parquet(self.path("commits", batch)))
 
 
 def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: int,
                   lateness_minutes: int, window_minutes: int = 1) -> None:
     """Fold one micro-batch of raw feed records into the window state and sink."""
-    spark = state.spark
-    prev = state.last_committed_before(batch)
-    prev_max = state.max_event(prev)
+    prev, prev_max = state.last_committed_before(batch)
     valid, _ = L.decode_events(raw)
+    # The batch is read by several jobs below (bucket bounds, maxima, totals); keep it parsed.
+    valid = valid.persist()
     carry = F.lit(prev_max).cast("timestamp") if prev_max is not None else None
     marked = L.arrival_watermark(valid, ARRIVAL_ORDER, "event_ts", delay_seconds, carry_in=carry)
     start, end = L.minute_window("event_ts", window_minutes)
@@ -98,9 +97,8 @@ def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds:
     (emit.select(*cols, F.lit(batch).alias("batch_id")).write.mode("overwrite")
      .json(state.path("sink", batch)))
     still_open.select(*cols).write.mode("overwrite").parquet(state.path("open", batch))
-    (spark.createDataFrame([(new_max,)], "max_event_ts timestamp").write.mode("overwrite")
-     .parquet(state.path("marks", batch)))
-    state.commit(batch)
+    state.commit(batch, new_max)
+    valid.unpersist()
 
 
 def start_window_job(stream: DataFrame, base: str, checkpoint: str, delay_seconds: int = 5,
