@@ -235,11 +235,18 @@ def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None =
     step = max(1, len(sample) // n)
     bounds = [sample[i] for i in range(step, len(sample), step)][: n - 1]
     key = F.struct(*[F.col(c) for c in order_by])
-    bucket = F.lit(0)
-    for b in bounds:
-        lit_bound = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)])
-        bucket = bucket + F.when(key >= lit_bound, 1).otherwise(0)
-    return df.withColumn("_bucket", bucket), len(bounds) + 1
+    literals = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)])
+                for b in bounds]
+
+    def search(lo: int, hi: int) -> Column:
+        # Bucket of a key known to lie at or above bound lo-1 and below bound hi: a balanced
+        # tree of comparisons, so each row evaluates about log2(buckets) of them.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key >= literals[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return df.withColumn("_bucket", search(0, len(bounds))), len(bounds) + 1
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "n",

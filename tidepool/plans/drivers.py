@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import joins as J
 from tidepool.operators import relational as R
 from tidepool.operators import scd
-from tidepool.session import work_dir
+from tidepool.session import checkpoint_dir, work_dir
 from tidepool.sources.tables import Tables
 
 TRACKED = ("city", "licence_class")
@@ -128,7 +128,10 @@ def _city_revenue(joined: DataFrame) -> DataFrame:
 
 
 def _dimension_side(dim: DataFrame) -> DataFrame:
-    """Broadcast the dimension when it is proven small; otherwise a shuffled join."""
+    """The dimension materialised once (it is both counted and joined), broadcast when it is
+    proven small and otherwise joined by a shuffle."""
+    checkpoint_dir(dim.sparkSession)
+    dim = dim.checkpoint(eager=True)
     return F.broadcast(dim) if R.bounded_rows(dim, J.BROADCAST_ROW_LIMIT) else dim
 
 
