@@ -35,3 +35,14 @@ def test_compaction_reduces_files(spark, sf001):
     rows = {r.stage: r for r in P.compact_small_files(spark, sf001).collect()}
     assert rows["after"].files < rows["before"].files
     assert rows["after"].rows == rows["before"].rows
+
+
+def test_create_table_as_and_series(spark):
+    import uuid
+
+    from tidepool.sources.jdbc import create_table_as, generate_series
+    nums = generate_series(spark, 801, 1000, "g")
+    assert nums.count() == 200 and nums.agg({"g": "max"}).first()[0] == 1000
+    name = f"series_{uuid.uuid4().hex[:8]}"
+    assert create_table_as(nums, name, empty=True).count() == 0
+    assert spark.table(name).columns == ["g"]
