@@ -87,3 +87,26 @@ def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
           .otherwise(F.lit("u")))
     return (both.where(~F.col("before").eqNullSafe(F.col("after")))
             .select(F.col("_k").alias(key), op.alias("op"), "before", "after"))
+
+
+def diff_at_position(changes: DataFrame, key_field: str, cut: Column, image_fields: Sequence[str],
+                     position: str = "position") -> DataFrame:
+    """Change events between the table as of log position ``cut`` and the table now.
+
+    Both snapshots come out of one aggregation per key (the newest event overall and the
+    newest at or below ``cut``), so the log is scanned and shuffled once and no join is
+    needed.
+    """
+    ev = (changes.select(change_key(key_field).alias("_k"), position, "op", "after")
+          .where(F.col("_k").isNotNull()))
+    packed = F.struct(F.col(position), F.col("op"), F.col("after"))
+    per_key = ev.groupBy("_k").agg(F.max(packed).alias("_new"),
+                                   F.max(F.when(F.col(position) <= cut, packed)).alias("_old"))
+    def image(s: str) -> Column:
+        return F.when(F.col(f"{s}.op") != "d",
+                      F.struct(*[F.col(f"{s}.after.{f}").alias(f) for f in image_fields]))
+    both = per_key.select(F.col("_k").alias(key_field), image("_old").alias("before"), image("_new").alias("after"))
+    op = (F.when(F.col("before").isNull(), F.lit("c"))
+          .when(F.col("after").isNull(), F.lit("d"))
+          .otherwise(F.lit("u")))
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(key_field, op.alias("op"), "before", "after")

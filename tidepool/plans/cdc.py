@@ -103,9 +103,7 @@ def changes_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Change events between the snapshot (events up to the last ``r``) and the final table."""
     changes = Tables(spark, root).trip_changes
     cut = changes.where(F.col("op") == "r").agg(F.max("position")).scalar()
-    old = cdc.apply_changes(changes.where(F.col("position") <= cut), "trip_id", IMAGE_FIELDS)
-    new = cdc.apply_changes(changes, "trip_id", IMAGE_FIELDS)
-    return cdc.changes_between(old, new, "trip_id")
+    return cdc.diff_at_position(changes, "trip_id", cut, IMAGE_FIELDS)
 
 
 CHANGES_BETWEEN_SNAPSHOTS_SQL = """
