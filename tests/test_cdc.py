@@ -40,6 +40,7 @@ def test_batches_in_any_order_give_the_same_state(spark, sf001):
 
 
 def test_small_fixture(spark):
+    # Made-up change events for the test: 200 snapshot rows, one update, one delete sent twice.
     img = "struct<trip_id:bigint,pu_zone_id:int,fare:double,status:string,updated_at:timestamp>"
     rows = [(i, "r", None, (i, 100 + i % 60, 10.0 + i % 40, "complete", None), None) for i in range(801, 1001)]
     rows.append((2000, "u", (812, 112, 22.0, "complete", None), (812, 112, 44.1, "complete", None), None))

@@ -45,6 +45,7 @@ def _ts(day, hour=0):
 
 
 def test_three_driver_fixture(spark):
+    # Made-up drivers, phones and trips for the test.
     dim0 = spark.createDataFrame(
         [(1, "Manhattan", "hack", "555-0001", _ts(1)), (2, "Brooklyn", "livery", "555-0002", _ts(1)),
          (3, "Queens", "black-car", "555-0003", _ts(1))],

@@ -65,3 +65,17 @@ def test_selectivity_profile(spark, sf001):
     assert abs(rows["pulocationid"].top_share - top[1]) < 1e-12
     assert set(rows) == {"vendorid", "pulocationid", "dolocationid", "payment_type",
                          "passenger_count", "pickup_date"}
+
+
+def test_neighbours_in_key_match_windows_under_skew(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.relational import lag_in_key, lead_in_key
+    # Made-up rows: key 0 holds most of them, as a hot key would.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 13).alias("k"),
+                                     F.col("id").alias("t"), (F.col("id") * 7 % 11).alias("v"))
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n")).collect()
+    got = lead_in_key(lag_in_key(df, "k", ["t"], "v", "p", buckets=7), "k", ["t"], "v", "n", buckets=5)
+    assert sorted(tuple(r) for r in got.select("k", "t", "p", "n").collect()) == sorted(tuple(r) for r in want)

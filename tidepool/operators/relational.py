@@ -325,3 +325,41 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
 
 def pass_fail(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
+
+
+def _neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+                      forward: bool, buckets: int | None) -> DataFrame:
+    tagged, _ = range_buckets(df, [key, *order], buckets)
+    inside = Window.partitionBy("_bucket", key).orderBy(*order)
+    edge_rank = Window.partitionBy("_bucket", key).orderBy(*[F.col(c).desc() if forward else F.col(c)
+                                                            for c in order])
+    local = (F.lead if forward else F.lag)(value).over(inside)
+    tagged = tagged.withColumn("_nb", local).withColumn("_edge", F.row_number().over(edge_rank) == 1)
+    # One row per (bucket, key): the value at the bucket's first (for lead) or last (for lag)
+    # row of the key, then the neighbouring bucket's value for the same key.  A key spans at
+    # most as many rows here as there are buckets.
+    pick = F.min if forward else F.max
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_val"))
+    ends = tagged.groupBy("_bucket", key).agg(pick(packed).alias("_end"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    ends = ends.withColumn("_other", (F.lead if forward else F.lag)(F.col("_end._val")).over(across))
+    joined = tagged.join(ends.select("_bucket", key, "_other"), ["_bucket", key])
+    return (joined.withColumn(out, F.when(F.col("_edge"), F.col("_other")).otherwise(F.col("_nb")))
+            .drop("_bucket", "_nb", "_edge", "_other"))
+
+
+def lag_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+               buckets: int | None = None) -> DataFrame:
+    """``lag(value)`` within each key in ``order`` (a total order per key), skew-safe.
+
+    Rows are split into sampled ranges of ``(key, order)``, so a key holding a third of the
+    rows spans many tasks; the first row of a key in a range takes its value from the last
+    row of the same key in the previous range.
+    """
+    return _neighbour_in_key(df, key, order, value, out, False, buckets)
+
+
+def lead_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+                buckets: int | None = None) -> DataFrame:
+    """``lead(value)`` within each key in ``order``, skew-safe like :func:`lag_in_key`."""
+    return _neighbour_in_key(df, key, order, value, out, True, buckets)

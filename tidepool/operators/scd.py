@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import latest_per_key
+from tidepool.operators.relational import lag_in_key, latest_per_key, lead_in_key
 
 
 def tracked_hash(columns: Sequence[str]) -> Column:
@@ -66,11 +66,11 @@ def scd2_merge(dim: DataFrame, changes: DataFrame, key: str, tracked: Sequence[s
     events = latest_per_key(events.withColumn("_keep", -F.col("_src")), [key, "_at"], ["_keep"],
                             [*values, "_src"])
     events = events.withColumn("_h", tracked_hash(tracked))
-    seq = Window.partitionBy(key).orderBy("_at")
-    opened = (events.withColumn("_prev", F.lag("_h").over(seq))
+    # Previous and next events per key come from skew-safe neighbour lookups, so a key with
+    # a third of all changes is still spread over many tasks.
+    opened = (lag_in_key(events, key, ["_at"], "_h", "_prev")
               .where((F.col("_src") == 0) | ~F.coalesce(F.col("_prev") == F.col("_h"), F.lit(False))))
-    return (opened
-            .withColumn("valid_to", F.lead("_at").over(seq))
+    return (lead_in_key(opened, key, ["_at"], "_at", "valid_to")
             .select(key, *values, F.col("_h").alias("tracked_hash"),
                     F.col("_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
@@ -96,9 +96,8 @@ def scd1_overwrite(dim: DataFrame, changes: DataFrame, key: str, changed_at: str
 
 def version_checks(dim: DataFrame, key: str) -> DataFrame:
     """Per key: whether it has exactly one current row, one open end and no overlaps."""
-    seq = Window.partitionBy(key).orderBy("valid_from")
-    nxt = F.lead("valid_from").over(seq)
-    flagged = dim.withColumn(
+    nxt = F.col("_next_from")
+    flagged = lead_in_key(dim, key, ["valid_from"], "valid_from", "_next_from").withColumn(
         "_overlap",
         F.coalesce(nxt < F.coalesce(F.col("valid_to"), F.to_timestamp_ntz(F.lit("9999-12-31"))),
                    F.lit(False)) | F.coalesce(nxt == F.col("valid_from"), F.lit(False)))
