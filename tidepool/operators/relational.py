@@ -327,8 +327,19 @@ def pass_fail(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
+# Rows one key may hold before per-key windows switch to range-bucketed neighbours.
+MAX_ROWS_PER_KEY_TASK = 2_000_000
+
+
 def _neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                       forward: bool, buckets: int | None) -> DataFrame:
+    if buckets is None:
+        # Measure first: a partial aggregation finds the largest key.  Below the bound a
+        # plain window per key is cheapest; above it the key is spread over ranges.
+        hottest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        if hottest is None or hottest <= MAX_ROWS_PER_KEY_TASK:
+            w = Window.partitionBy(key).orderBy(*order)
+            return df.withColumn(out, (F.lead if forward else F.lag)(value).over(w))
     tagged, _ = range_buckets(df, [key, *order], buckets)
     inside = Window.partitionBy("_bucket", key).orderBy(*order)
     edge_rank = Window.partitionBy("_bucket", key).orderBy(*[F.col(c).desc() if forward else F.col(c)
@@ -352,9 +363,10 @@ def lag_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: s
                buckets: int | None = None) -> DataFrame:
     """``lag(value)`` within each key in ``order`` (a total order per key), skew-safe.
 
-    Rows are split into sampled ranges of ``(key, order)``, so a key holding a third of the
+    When some key holds more than ``MAX_ROWS_PER_KEY_TASK`` rows (or ``buckets`` is given),
+    rows are split into sampled ranges of ``(key, order)``, so a key holding a third of the
     rows spans many tasks; the first row of a key in a range takes its value from the last
-    row of the same key in the previous range.
+    row of the same key in the previous range.  Otherwise a plain window per key runs.
     """
     return _neighbour_in_key(df, key, order, value, out, False, buckets)
 
