@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.operators import incremental as I
 from tidepool.operators import logs as L
 
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, city string, total_fare double, "
@@ -96,6 +97,14 @@ def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds:
     cols = ["window_start", "window_end", "city", "total_fare", "trips"]
     (emit.select(*cols, F.lit(batch).alias("batch_id")).write.mode("overwrite")
      .json(state.path("sink", batch)))
+    if lateness_minutes > 0:
+        # Corrections land as upserts keyed by window and city: this batch's table is the
+        # previous one with the re-fired rows replacing theirs.
+        previous = (state.spark.read.schema(WINDOW_SCHEMA).parquet(state.path("corrections", prev))
+                    if prev is not None else None)
+        upserted = I.merge_upsert(previous, emit.select(*cols), ["window_start", "city"],
+                                  ["window_end", "total_fare", "trips"], check_unique=False)
+        upserted.select(*cols).write.mode("overwrite").parquet(state.path("corrections", batch))
     still_open.select(*cols).write.mode("overwrite").parquet(state.path("open", batch))
     state.commit(batch, new_max)
     valid.unpersist()
@@ -120,12 +129,12 @@ def read_sink(spark: SparkSession, base: str) -> DataFrame:
 
 
 def final_corrections(spark: SparkSession, base: str) -> DataFrame:
-    """The latest emitted revision per window and city (upsert semantics of a corrections sink)."""
-    rows = read_sink(spark, base)
-    latest = rows.groupBy("window_start", "city").agg(F.max(F.struct("batch_id", "window_end", "total_fare",
-                                                                      "trips")).alias("r"))
-    return latest.select("window_start", F.col("r.window_end").alias("window_end"), "city",
-                         F.col("r.total_fare").alias("total_fare"), F.col("r.trips").alias("trips"))
+    """The corrections table after the last committed batch: one row per window and city."""
+    state = WindowState(spark, base)
+    last, _ = state.last_committed_before(1 << 62)
+    if last is None:
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    return spark.read.schema(WINDOW_SCHEMA).parquet(state.path("corrections", last))
 
 
 def duplicate_windows(sink: DataFrame) -> DataFrame:
