@@ -83,3 +83,29 @@ def test_boundary_hole_and_cut_rules(spark):
     pieces = S.subdivide(S.load_polygons(shapes), 12)
     via = {r.point_id: r.zone_id for r in S.located_in_pieces(pts, pieces, 0.5).collect()}
     assert via == got
+
+
+def test_duplicate_windows_compares_keys_not_lines(spark):
+    from tidepool.streaming.windows import duplicate_windows
+    # Made-up sink rows: one window and city emitted twice with different totals.
+    sink = spark.createDataFrame(
+        [(datetime(2024, 1, 1, 8, 0), datetime(2024, 1, 1, 8, 1), "A", 10.0, 1),
+         (datetime(2024, 1, 1, 8, 0), datetime(2024, 1, 1, 8, 1), "A", 12.0, 2),
+         (datetime(2024, 1, 1, 8, 0), datetime(2024, 1, 1, 8, 1), None, 5.0, 1)],
+        "window_start timestamp, window_end timestamp, city string, total_fare double, trips bigint")
+    rows = duplicate_windows(sink).collect()
+    assert [(r.city, r.copies) for r in rows] == [("A", 2)]
+
+
+def test_repeated_backfill_leaves_target_unchanged(spark, sf001):
+    from tidepool.plans import loads as L
+    from tidepool.session import work_dir
+    base = work_dir(spark, "t_backfill")
+    first, last = datetime(2024, 1, 15, 0), datetime(2024, 1, 15, 5)
+    r1 = L.backfill(spark, sf001, first, last, f"{base}/staging", None, f"{base}/v1")
+    r2 = L.backfill(spark, sf001, first, last, f"{base}/staging", f"{base}/v1", f"{base}/v2")
+    assert sorted(map(tuple, r1.collect())) == sorted(map(tuple, r2.collect()))
+    assert len(r1.collect()) == 6
+    v1 = sorted(map(tuple, spark.read.parquet(f"{base}/v1").collect()))
+    v2 = sorted(map(tuple, spark.read.parquet(f"{base}/v2").collect()))
+    assert v1 == v2 and len(v1) == sum(r.staged_rows for r in r1.collect())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import incremental as I
 from tidepool.operators import relational as R
-from tidepool.session import work_dir
+from tidepool.session import checkpoint_dir, work_dir
 from tidepool.sources import sinks
 from tidepool.sources.tables import Tables
 
@@ -285,8 +285,12 @@ def backfill(spark: SparkSession, root: str, first: datetime, last: datetime, st
     landed = spark.read.parquet(staging).join(F.broadcast(ids.select("interval_id")), "interval_id", "left_semi")
     merge_load(spark, landed.select(*STAGING_COLUMNS), target, first, out)
     counts = landed.groupBy("interval_id").agg(F.count(F.lit(1)).alias("staged_rows"))
-    return (ids.join(F.broadcast(counts), "interval_id", "left")
-            .select("interval_start", F.coalesce("staged_rows", F.lit(0)).alias("staged_rows")))
+    report = (ids.join(F.broadcast(counts), "interval_id", "left")
+              .select("interval_start", F.coalesce("staged_rows", F.lit(0)).alias("staged_rows")))
+    # Staging is rewritten by the next run, so the report (one row per interval) is
+    # materialised now rather than left to re-read it later.
+    checkpoint_dir(spark)
+    return report.checkpoint(eager=True)
 
 
 def backfill_hours(spark: SparkSession, root: str, first: datetime = datetime(2024, 1, 15, 0),
