@@ -52,7 +52,7 @@ class TreeEncoder:
     def join(self, text: str, left: Tokens, right: Tokens) -> Tokens:
         """The tokens of ``text`` from those of its two parts (spans within ``text``)."""
         reach = 4
-        while reach < max(len(left), len(right)):
+        while left and right and reach < max(len(left), len(right)):
             first = max(0, len(left) - reach)
             last = min(len(right), reach) - 1
             begin, end = left[first][1], right[last][2]
