@@ -47,11 +47,11 @@ def test_latest_per_key_breaks_ties_repeatably(spark):
     assert got == {"a": "z", None: "n"}
 
 
-def test_broadcast_strategy_refuses_an_unbounded_side(spark):
+def test_broadcast_strategy_shuffles_an_unbounded_side(spark):
     fact = spark.range(10).withColumnRenamed("id", "k")
     dim = spark.range(10).withColumnRenamed("id", "k")
-    with pytest.raises(ValueError):
-        J.join_with_strategy(fact, dim, "k", "broadcast", max_rows=5)
+    got = J.join_with_strategy(fact, dim, "k", "broadcast", max_rows=5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, J.join_with_strategy(fact, dim, "k", "merge").collect()))
     assert J.join_with_strategy(fact, dim, "k", "auto", max_rows=5).count() == 10
 
 

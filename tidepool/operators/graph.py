@@ -89,7 +89,7 @@ def shortest_paths(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
     return visited
 
 
-def cheapest_paths(edges: DataFrame, source: str, weight: Column, max_rounds: int = 10_000) -> DataFrame:
+def cheapest_paths(edges: DataFrame, source: str, weight: Column) -> DataFrame:
     """Cheapest paths from ``source`` by iterative relaxation.
 
     State per vertex is the least ``(cost, hops, path)``: ties in cost go to fewer hops,
@@ -104,7 +104,7 @@ def cheapest_paths(edges: DataFrame, source: str, weight: Column, max_rounds: in
         raise ValueError("negative edge weight")
     best = spark.createDataFrame([(source, 0.0, 0, source)], "v string, cost double, hops int, path string")
     changed = best
-    for _ in range(max_rounds):
+    while True:
         cand = (changed.join(w, changed.v == w.src)
                 .select(F.col("dst").alias("v"),
                         F.struct((F.col("cost") + F.col("w")).alias("cost"), (F.col("hops") + 1).alias("hops"),

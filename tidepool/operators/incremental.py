@@ -9,7 +9,7 @@ it reads).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str]
                  check_unique: bool = True) -> DataFrame:
     """``MERGE``: matched target rows take the batch's ``update_columns`` (a null overwrites
     too) and keep their other columns; unmatched batch rows are inserted with
-    ``insert_values`` for columns the batch lacks.  One shuffle join on the key.
+    ``insert_values`` for columns the batch lacks.  Null keys match null keys.  One shuffle
+    join on the key.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if check_unique:
@@ -64,7 +65,7 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str]
     b = incoming.select(*[F.col(c).alias(f"_b_{c}") for c in incoming.columns], F.lit(True).alias("_in_b"))
     cond = None
     for k in keys:
-        part = F.col(f"_t_{k}") == F.col(f"_b_{k}")
+        part = F.col(f"_t_{k}").eqNullSafe(F.col(f"_b_{k}"))
         cond = part if cond is None else cond & part
     joined = t.join(b, cond, "full_outer")
     out = []
@@ -111,15 +112,22 @@ def stage_intervals(source: DataFrame, ts: str, starts: DataFrame, step_hours: i
                     required: Sequence[str] = ()) -> DataFrame:
     """Tag each source row with its interval start; rows outside every interval drop.
 
-    The interval is found arithmetically (truncation to the step) and then kept only if
-    that start is in ``starts``, which is small (one row per interval) and broadcast.
+    The interval is found arithmetically, in steps from the first start, and then kept only
+    if that start is in ``starts``, which is small (one row per interval) and broadcast.  Only
+    the time range that the starts cover is read.
     """
     cond = F.lit(True)
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    hours = F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(3_600_000_000 * step_hours))
-    start = F.timestamp_micros(hours * F.lit(3_600_000_000 * step_hours)).cast("timestamp_ntz")
-    return (source.where(cond).withColumn("interval_start", start)
+    first, last = starts.agg(F.min("interval_start"), F.max("interval_start")).first()
+    if first is None:
+        return source.limit(0).withColumn("interval_start", F.lit(None).cast("timestamp_ntz"))
+    step = timedelta(hours=step_hours)
+    since = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.lit(str(first)).cast("timestamp"))
+    steps = F.floor(since / F.lit(3_600_000_000 * step_hours))
+    start = F.timestamp_micros(F.unix_micros(F.lit(str(first)).cast("timestamp")) + steps * F.lit(3_600_000_000 * step_hours)).cast("timestamp_ntz")
+    covered = (F.col(ts) >= F.to_timestamp_ntz(F.lit(str(first)))) & (F.col(ts) < F.to_timestamp_ntz(F.lit(str(last + step))))
+    return (source.where(cond & covered).withColumn("interval_start", start)
             .join(F.broadcast(starts), "interval_start", "left_semi"))
 
 

@@ -38,13 +38,11 @@ def join_with_strategy(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
     """The same join planned as ``broadcast``, ``merge`` (sort-merge) or ``auto``.
 
     ``auto`` broadcasts the dimension only when :func:`bounded_rows` proves it small and
-    otherwise leaves the choice to AQE.  Every strategy returns the same rows.
+    otherwise leaves the choice to AQE; ``broadcast`` shuffles a larger dimension, too.  Every strategy returns the same rows.
     """
     keys = _keys(on)
     if strategy == "broadcast":
-        if not bounded_rows(dim, max_rows):
-            raise ValueError(f"dimension exceeds {max_rows} rows; refusing to broadcast it")
-        return fact.join(F.broadcast(dim), keys, how)
+        return fact.join(F.broadcast(dim) if bounded_rows(dim, max_rows) else dim, keys, how)
     if strategy == "merge":
         return fact.hint("merge").join(dim.hint("merge"), keys, how)
     if strategy == "auto":

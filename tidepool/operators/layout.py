@@ -79,18 +79,16 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
     """``optimize``: rewrite a table's files as fewer, larger ones at a new location.
 
     The file count comes from the measured table size; rows are range-free shuffled into
-    that many tasks (per partition value when ``partition_by`` is given, with a row cap per
-    file so no file grows far past the target).  No row changes.  Returns the file count
+    that many tasks of equal size; with ``partition_by``, rows are gathered by partition value and
+    large values split by size.  No row changes.  Returns the file count
     aimed for.
     """
     sizes = file_sizes(spark, src).agg(F.sum("bytes").alias("b"), F.count(F.lit(1)).alias("f")).first()
     total = int(sizes["b"] or 0)
     df = spark.read.parquet(src)
     files = max(1, math.ceil(total / target_bytes))
-    rows = df.count()
-    writer_df = df.repartition(files, *partition_by) if partition_by else df.repartition(files)
-    writer = writer_df.write.mode("overwrite").option(
-        "maxRecordsPerFile", max(1, math.ceil(rows / files)))
+    spread = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df.repartition(files)
+    writer = spread.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dst)

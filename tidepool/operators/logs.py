@@ -32,7 +32,7 @@ def decode_events(log: DataFrame, value: str = "msg_value") -> tuple[DataFrame,
     raw value.
     """
     parsed = log.withColumn("_ok_json", F.try_parse_json(F.col(value)).isNotNull()).withColumn(
-        "_e", F.from_json(F.col(value), EVENT_FIELDS))
+        "_e", F.from_json(F.col(value), EVENT_FIELDS, {"allowNonNumericNumbers": "false"}))
     parsed = parsed.withColumn("_ts", parse_utc_seconds(F.col("_e.event_ts")))
     valid_flag = F.col("_ok_json") & F.col("_e.fare").isNotNull() & F.col("_ts").isNotNull()
     base = [c for c in log.columns if c != value]
@@ -50,7 +50,8 @@ def encode_events(rows: DataFrame, order_by: Sequence[str], fields: Mapping[str,
     Numbering uses :func:`number_rows`, so no single task sees the whole input.
     """
     numbered = number_rows(rows, order_by, "n")
-    key = F.concat(F.lit(key_prefix), F.lpad(F.col("n").cast("string"), width, "0"))
+    digits = F.col("n").cast("string")
+    key = F.concat(F.lit(key_prefix), F.lpad(digits, F.greatest(F.lit(width), F.length(digits)), "0"))
     payload = F.to_json(F.struct(key.alias("trip_id"), *[c.alias(k) for k, c in fields.items()]))
     return numbered.select("n", F.concat(key, F.lit(":"), payload).alias("line"))
 

@@ -13,6 +13,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import checkpoint_dir
+
 
 def ntz(value: str | datetime) -> Column:
     """A TIMESTAMP_NTZ literal; comparing wall-clock columns with it needs no zone."""
@@ -209,44 +211,16 @@ def selectivity_profile(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     )
 
 
-def _sort_key(row: tuple) -> tuple:
-    return tuple((0, 0) if v is None else (1, v) for v in row)
-
-
-def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None = None,
-                  sample_rows_per_bucket: int = 64, seed: int = 17) -> tuple[DataFrame, int]:
-    """Tag rows with ``_bucket``: contiguous ranges of the ``order_by`` tuple, balanced by a
-    sample.
+def range_buckets(df: DataFrame, order_by: Sequence[str], buckets: int | None = None) -> tuple[DataFrame, int]:
+    """Tag rows with ``_bucket``: contiguous ranges of the ``order_by`` tuple, about equal in size.
 
-    The bounds are sampled once and embedded as literals, so every branch of a plan
-    assigns each row the same bucket (unlike a partition id, which depends on how each
-    branch's exchange ran).  Bounds are whole key tuples, so a run of equal leading
-    values is still split across buckets.  At most ``buckets * sample_rows_per_bucket``
-    sampled keys reach the driver.  Returns the tagged frame and the bucket count.
+    Spark's range partitioning deals the rows out; the tagged rows are checkpointed, so every
+    branch of a plan sees the same buckets.  A run of equal leading values is split across
+    buckets, since the whole tuple counts.  Returns the tagged frame and the bucket count.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = df.count()
-    if n <= 1 or total == 0:
-        return df.withColumn("_bucket", F.lit(0)), 1
-    fraction = min(1.0, n * sample_rows_per_bucket / total)
-    sample = sorted((tuple(r) for r in df.select(*order_by).sample(False, fraction, seed).collect()),
-                    key=_sort_key)
-    step = max(1, len(sample) // n)
-    bounds = [sample[i] for i in range(step, len(sample), step)][: n - 1]
-    key = F.struct(*[F.col(c) for c in order_by])
-    literals = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)])
-                for b in bounds]
-
-    def search(lo: int, hi: int) -> Column:
-        # Bucket of a key known to lie at or above bound lo-1 and below bound hi: a balanced
-        # tree of comparisons, so each row evaluates about log2(buckets) of them.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= literals[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return df.withColumn("_bucket", search(0, len(bounds))), len(bounds) + 1
+    checkpoint_dir(df.sparkSession)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order_by).withColumn("_bucket", F.spark_partition_id()).checkpoint(), n
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str = "n",
@@ -354,9 +328,10 @@ def _neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], value: str,
     ends = tagged.groupBy("_bucket", key).agg(pick(packed).alias("_end"))
     across = Window.partitionBy(key).orderBy("_bucket")
     ends = ends.withColumn("_other", (F.lead if forward else F.lag)(F.col("_end._val")).over(across))
-    joined = tagged.join(ends.select("_bucket", key, "_other"), ["_bucket", key])
+    ends = ends.select(F.col("_bucket").alias("_at"), F.col(key).alias("_of"), "_other")
+    joined = tagged.join(ends, (F.col("_bucket") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_of")))
     return (joined.withColumn(out, F.when(F.col("_edge"), F.col("_other")).otherwise(F.col("_nb")))
-            .drop("_bucket", "_nb", "_edge", "_other"))
+            .drop("_bucket", "_nb", "_edge", "_other", "_at", "_of"))
 
 
 def lag_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,

@@ -13,7 +13,7 @@ from tidepool.operators import incremental as I
 from tidepool.operators import relational as R
 from tidepool.session import work_dir
 from tidepool.sources import sinks
-from tidepool.sources.tables import Tables
+from tidepool.sources.tables import Tables, read_if_there
 
 IMAGE_FIELDS = ("trip_id", "pu_zone_id", "fare", "status", "updated_at")
 SILVER_COLUMNS = ("trip_id", "pu_zone_id", "fare", "status", "updated_at")
@@ -32,8 +32,7 @@ def cdc_to_bronze(spark: SparkSession, root: str, bronze: str | None = None) ->
     """
     path = bronze or work_dir(spark, "bronze_trips")
     raw = Tables(spark, root).trip_changes
-    sinks.append(cdc.cdc_to_bronze(raw, "trip_id"), path)
-    existing = spark.read.parquet(path)
+    existing = read_if_there(spark, path)
     sinks.append(cdc.append_new_positions(existing, cdc.cdc_to_bronze(raw, "trip_id")), path)
     return spark.read.parquet(path)
 

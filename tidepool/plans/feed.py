@@ -46,7 +46,7 @@ WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
 def latest_feed_value_per_trip(spark: SparkSession, root: str) -> DataFrame:
     """The last valid event per trip id in the feed, by append time, then offset, then partition."""
     valid, _ = decoded_feed(spark, root)
-    latest = R.latest_per_key(valid, "trip_id", list(ARRIVAL_ORDER),
+    latest = R.latest_per_key(valid, "trip_id", ["log_time", "log_offset", "topic_partition"],
                               ["city", "fare", "event_ts", "log_offset"])
     return latest.select("trip_id", "city", "fare", "event_ts", "log_offset")
 
@@ -121,8 +121,8 @@ WITH k AS (SELECT t.*, z.borough AS city,
            WHERE t.total_amount BETWEEN 0 AND 500 AND z.borough NOT IN ('Unknown', 'N/A')
              AND t.tpep_pickup_datetime >= TIMESTAMP '2024-01-15 08:00:00'
              AND t.tpep_pickup_datetime < TIMESTAMP '2024-01-15 09:00:00')
-SELECT n, 'trip-' || lpad(CAST(n AS VARCHAR), 6, '0') || ':' ||
-          to_json({'trip_id': 'trip-' || lpad(CAST(n AS VARCHAR), 6, '0'), 'city': city,
+SELECT n, 'trip-' || lpad(CAST(n AS VARCHAR), CAST(greatest(6, length(CAST(n AS VARCHAR))) AS INT), '0') || ':' ||
+          to_json({'trip_id': 'trip-' || lpad(CAST(n AS VARCHAR), CAST(greatest(6, length(CAST(n AS VARCHAR))) AS INT), '0'), 'city': city,
                    'fare': round(total_amount, 2),
                    'event_ts': strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')}) AS line
 FROM k

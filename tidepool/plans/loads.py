@@ -257,12 +257,13 @@ def trips_hourly_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, root: str, first: datetime, last: datetime, staging: str,
-             target: str | None, out: str) -> DataFrame:
+             target: str | None, out: str, loaded_at: datetime | None = None) -> DataFrame:
     """Stage and merge every hourly interval from ``first`` to ``last`` (inclusive) in one job.
 
     All intervals are staged by one pass over the source (rows tagged with their hour),
     written with one partition per interval, and merged into the target in one join.
-    Returns one row per interval start with its staged count, empty intervals included.
+    New rows are stamped ``loaded_at``, by default the first interval's start.  Returns one row
+    per interval start with its staged count, empty intervals included.
     """
     starts = I.hourly_starts(spark, first, last)
     rows = I.stage_intervals(Tables(spark, root).trip_records, "tpep_pickup_datetime", starts, 1,
@@ -273,7 +274,8 @@ def backfill(spark: SparkSession, root: str, first: datetime, last: datetime, st
     tagged = staged.withColumn("interval_id", _interval_id_col("interval_start"))
     sinks.overwrite_partitions(tagged, staging, ["interval_id"])
     ids = starts.select("interval_start", _interval_id_col("interval_start").alias("interval_id"))
-    present = spark.read.parquet(staging).groupBy("interval_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    schema = tagged.schema
+    present = spark.read.schema(schema).parquet(staging).groupBy("interval_id").agg(F.count(F.lit(1)).alias("staged_rows"))
     report = (ids.join(F.broadcast(present), "interval_id", "left")
               .select("interval_start", "interval_id", "staged_rows"))
     # One row per interval reaches the driver: intervals that staged nothing in this run get
@@ -282,8 +284,8 @@ def backfill(spark: SparkSession, root: str, first: datetime, last: datetime, st
     for row in report.where(F.col("staged_rows").isNotNull()).select("interval_id").collect():
         if row.interval_id not in fresh:
             sinks.replace_partition(tagged.limit(0), staging, "interval_id", row.interval_id)
-    landed = spark.read.parquet(staging).join(F.broadcast(ids.select("interval_id")), "interval_id", "left_semi")
-    merge_load(spark, landed.select(*STAGING_COLUMNS), target, first, out)
+    landed = spark.read.schema(schema).parquet(staging).join(F.broadcast(ids.select("interval_id")), "interval_id", "left_semi")
+    merge_load(spark, landed.select(*STAGING_COLUMNS), target, loaded_at or first, out)
     counts = landed.groupBy("interval_id").agg(F.count(F.lit(1)).alias("staged_rows"))
     report = (ids.join(F.broadcast(counts), "interval_id", "left")
               .select("interval_start", F.coalesce("staged_rows", F.lit(0)).alias("staged_rows")))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Target Parquet row-group size for clustered layouts; smaller groups skip more finely.
 DEFAULT_ROW_GROUP_BYTES = 8 * 1024 * 1024
@@ -24,26 +25,26 @@ def write_flat(df: DataFrame, path: str, files: int | None = None) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Layouts B and D: one folder per partition value, written by one task each.
+    """Layouts B and D: one folder per partition value.
 
-    Rows are hash-partitioned by the partition columns so every value's rows meet in one
-    task; AQE coalesces the many small shuffle partitions and splits oversized ones.
+    The rebalance hint gathers each value's rows in few tasks: small shuffle partitions are merged
+    and those over the advisory size are split, so a large value is written by several tasks.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.hint("rebalance", *map(F.col, by)).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str],
                     row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> None:
     """Layout C: partitioned, and sorted inside each file by the partition columns first,
     then ``sort_by``, with bounded row groups so min/max statistics prune row groups."""
-    (df.repartition(*by).sortWithinPartitions(*by, *sort_by)
+    (df.hint("rebalance", *map(F.col, by)).sortWithinPartitions(*by, *sort_by)
      .write.mode("overwrite").option("parquet.block.size", row_group_bytes)
      .partitionBy(*by).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *map(F.col, by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 

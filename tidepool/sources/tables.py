@@ -6,7 +6,9 @@ types and the scan only reads the columns a job selects (Catalyst prunes the res
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidepool.session import use_utc
 
@@ -65,6 +67,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when the path doesn't exist; other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Tables:
     """Lazy accessor for the project tables under one folder: ``Tables(spark, root).trip_records``."""
 

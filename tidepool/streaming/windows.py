@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import incremental as I
 from tidepool.operators import logs as L
+from tidepool.sources.tables import read_if_there
 
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, city string, total_fare double, "
                  "trips bigint")
@@ -44,9 +45,8 @@ class WindowState:
 
     def last_committed_before(self, batch: int):
         """``(batch_id, max_event_ts)`` of the newest committed batch before ``batch``."""
-        try:
-            commits = self.spark.read.parquet(self.path("commits"))
-        except Exception:
+        commits = read_if_there(self.spark, self.path("commits"), "max_event_ts timestamp, batch_id long")
+        if commits is None:
             return None, None
         row = (commits.where(F.col("batch_id") < batch)
                .agg(F.max(F.struct("batch_id", "max_event_ts")).alias("c")).first()["c"])
@@ -80,18 +80,17 @@ def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds:
         F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("trips"))
     batch_max = valid.agg(F.max("event_ts")).first()[0]
     new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-    merged = (state.open_windows(prev).unionByName(fresh)
+    merged = (state.open_windows(prev).withColumn("_touched", F.lit(False))
+              .unionByName(fresh.withColumn("_touched", F.lit(True)))
               .groupBy("window_start", "window_end", "city")
-              .agg(F.sum("total_fare").alias("total_fare"), F.sum("trips").cast("bigint").alias("trips")))
-    merged = merged.join(fresh.select("window_start", "city", F.lit(True).alias("_touched")),
-                         ["window_start", "city"], "left")
+              .agg(F.sum("total_fare").alias("total_fare"), F.sum("trips").cast("bigint").alias("trips"),
+                   F.max("_touched").alias("_touched")))
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
     mark_now = (F.lit(new_max).cast("timestamp") - delay) if new_max is not None else F.lit(None).cast("timestamp")
     mark_before = (F.lit(prev_max).cast("timestamp") - delay) if prev_max is not None else F.lit(None).cast("timestamp")
     closed_now = F.coalesce(F.col("window_end") <= mark_now, F.lit(False))
     closed_before = F.coalesce(F.col("window_end") <= mark_before, F.lit(False))
-    touched = F.coalesce(F.col("_touched"), F.lit(False))
-    emit = merged.where(closed_now & (~closed_before | touched))
+    emit = merged.where(closed_now & (~closed_before | F.col("_touched")))
     final = F.coalesce(F.col("window_end") <= mark_now - lateness, F.lit(False))
     still_open = merged.where(~final)
     cols = ["window_start", "window_end", "city", "total_fare", "trips"]
