@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from bisect import bisect_left
+from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from tidepool.llm.common import map_texts, table
 
 WORD = re.compile(r"[^ \t\n\r]+")
 UNSPLIT_CHARS = 24
-# Words whose tokens a task remembers, about 100 MB.
+# Words whose tokens a Python process remembers, about 100 MB.
 MOST_WORDS = 400_000
+# Stands between words that are encoded in one call; always a token of its own there.
+MARK = "\x01"
 
 Tokens = list[tuple[int, int, int]]
 
@@ -35,6 +38,7 @@ class TreeEncoder:
         self.tokenizer, self.unsplit_chars = tokenizer, unsplit_chars
         self.added = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, list[int]] = {}
+        self.mark = tokenizer.encode(MARK, add_special_tokens=False).ids[0]
 
     def _direct(self, texts: list[str]) -> list[Tokens]:
         """Id, start and end of each token."""
@@ -74,6 +78,15 @@ class TreeEncoder:
         left, right = self._direct(list(parts)) if max(map(len, parts)) <= self.unsplit_chars else map(self._tree, parts)
         return self.join(text, left, [(i, a + at, b + at) for i, a, b in right])
 
+    def _each(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of each word; none of the words holds the mark."""
+        ids = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids
+        start = 0
+        for end in [k for k, i in enumerate(ids) if i == self.mark]:
+            yield ids[start:end]
+            start = end + 1
+        yield ids[start:]
+
     def encode(self, text: str) -> list[int]:
         words = WORD.findall(text)
         known = self.known
@@ -82,13 +95,25 @@ class TreeEncoder:
             if len(known) > MOST_WORDS:
                 known.clear()
                 new = list(set(words))
-            long = {x for x in new if len(x) > self.unsplit_chars and not any(a in x for a in self.added)}
-            short = [x for x in new if x not in long]
-            known.update(zip(short, (x.ids for x in self.tokenizer.encode_batch_fast(short, add_special_tokens=False))))
-            known.update((x, [token[0] for token in self._tree(x)]) for x in long)
+            long = [x for x in new if MARK in x or len(x) > self.unsplit_chars]
+            if long:
+                apart = set(long)
+                new = [x for x in new if x not in apart]
+                known.update((x, [i for i, *_ in (self._direct([x])[0] if any(a in x for a in self.added) else self._tree(x))]) for x in long)
+            known.update(zip(new, self._each(new)))
         return [i for word in words for i in known[word]]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TreeEncoder:
+    """The encoder of a tokenizer file; tasks that run in the same Python process share it."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return TreeEncoder(tokenizer)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ``ids`` of each text and ``decoded``, the text that they decode to.
 
@@ -96,15 +121,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     The tokenizer file must be readable on every executor.
     """
     def start():
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = TreeEncoder(tokenizer)
+        encoder = text_encoder(tokenizer_file)
 
         def both(text: str) -> tuple:
             ids = encoder.encode(text)
-            return ids, tokenizer.decode(ids, skip_special_tokens=False)
+            return ids, encoder.tokenizer.decode(ids, skip_special_tokens=False)
 
         return both
 
