@@ -123,6 +123,17 @@ def cheapest_paths(edges: DataFrame, source: str, weight: Column) -> DataFrame:
     return best
 
 
+def cut_in_place(df: DataFrame) -> DataFrame:
+    """A checkpoint that keeps the rows' hash partitioning; adaptive plans don't pass it on."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _cut(df)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """Outgoing edges per vertex, parallel edges and self-loops counted; no row for none."""
     return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
@@ -140,7 +151,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 20, dampin
     """
     n = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deg = out_degrees(edges)
-    weighted = _cut(edges.select("src", "dst").join(deg, "src").repartition(n, "src"))
+    weighted = cut_in_place(edges.select("src", "dst").join(deg, "src").repartition(n, "src"))
     ids = vertices.select(F.col("iata").alias("v"))
     ranks = ids.withColumn("score", F.lit(1.0 - damping))
     for i in range(1, iterations + 1):

@@ -52,9 +52,9 @@ def cdc_apply_silver(spark: SparkSession, root: str, target: str | None = None)
     """
     base = target or work_dir(spark, "silver_trips")
     state = cdc.latest_events(Tables(spark, root).trip_changes, "trip_id")
-    state.write.mode("overwrite").parquet(f"{base}/state")
+    state.write.parquet(f"{base}/state")
     stored = spark.read.parquet(f"{base}/state")
-    _silver_view(cdc.state_to_rows(stored, IMAGE_FIELDS)).write.mode("overwrite").parquet(f"{base}/silver")
+    _silver_view(cdc.state_to_rows(stored, IMAGE_FIELDS)).write.parquet(f"{base}/silver")
     return spark.read.parquet(f"{base}/silver")
 
 
@@ -124,24 +124,29 @@ HIGH_WATER_MARK = "2024-01-20 00:00:00"
 
 
 def high_water_mark_ingest(spark: SparkSession, root: str, mark: str = HIGH_WATER_MARK,
-                           state: str | None = None) -> DataFrame:
+                           state: str | None = None, previous: str | None = None) -> DataFrame:
     """Query-based ingestion: upsert source rows updated after the stored mark.
 
-    The target starts as the snapshot rows; the source is the final table.  Hard deletes
-    are invisible to this method, so deleted keys stay.  The new mark (largest
-    ``updated_at`` loaded) is written beside the target.
+    ``previous`` names the state folder of the run before; its target and mark are carried on.
+    Without one, the target starts as the snapshot rows and the mark as ``mark``.  The source is
+    the final table.  Hard deletes are invisible to this method, so deleted keys stay.  The new
+    mark (largest ``updated_at`` loaded) is written beside the target in ``state``, a new folder.
     """
     base = state or work_dir(spark, "hwm")
     changes = Tables(spark, root).trip_changes
     source = cdc.apply_changes(changes, "trip_id", IMAGE_FIELDS)
-    target = (changes.where((F.col("op") == "r") & F.col("after.trip_id").isNotNull()).select(*[F.col(f"after.{f}").alias(f) for f in IMAGE_FIELDS])
-              .distinct())
-    batch = I.new_rows_after(source, "updated_at", R.utc(mark))
+    if previous:
+        target = spark.read.parquet(f"{previous}/target")
+        since = spark.read.parquet(f"{previous}/mark").select("mark").scalar()
+    else:
+        target = (changes.where((F.col("op") == "r") & F.col("after.trip_id").isNotNull())
+                  .select(*[F.col(f"after.{f}").alias(f) for f in IMAGE_FIELDS]).distinct())
+        since = R.utc(mark)
+    batch = I.new_rows_after(source, "updated_at", since)
     merged = I.merge_upsert(target, batch, "trip_id", [f for f in IMAGE_FIELDS if f != "trip_id"],
                             check_unique=False)
-    merged.write.mode("overwrite").parquet(f"{base}/target")
-    (batch.agg(F.max("updated_at").alias("mark")).select(F.coalesce("mark", R.utc(mark)).alias("mark"))
-     .write.mode("overwrite").parquet(f"{base}/mark"))
+    merged.write.parquet(f"{base}/target")
+    batch.agg(F.max("updated_at").alias("mark")).select(F.coalesce("mark", since).alias("mark")).write.parquet(f"{base}/mark")
     return spark.read.parquet(f"{base}/target")
 
 

@@ -34,7 +34,7 @@ def build_driver_dimension(spark: SparkSession, root: str) -> DataFrame:
 def driver_scd2_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the type 2 driver dimension and write it in one write; returns the written table."""
     path = target or work_dir(spark, "dim_driver")
-    build_driver_dimension(spark, root).write.mode("overwrite").parquet(path)
+    build_driver_dimension(spark, root).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -28,7 +28,7 @@ def decoded_feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def decode_keyed_events(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Typed events of every valid record; invalid ones go to the quarantine folder."""
     valid, bad = decoded_feed(spark, root)
-    bad.write.mode("overwrite").parquet(quarantine or work_dir(spark, "feed_quarantine"))
+    bad.write.parquet(quarantine or work_dir(spark, "feed_quarantine"))
     return valid.select("topic_partition", "log_offset", "msg_key", "trip_id", "city", "fare", "event_ts")
 
 
@@ -110,7 +110,7 @@ def encode_keyed_events(spark: SparkSession, root: str, start: str = "2024-01-15
               "event_ts": F.date_format("tpep_pickup_datetime", "yyyy-MM-dd HH:mm:ss")}
     lines = L.encode_events(trips.select("trip_id", "tpep_pickup_datetime", "city", "total_amount"),
                             ["tpep_pickup_datetime", "trip_id"], fields)
-    lines.orderBy("n").select("line").write.mode("overwrite").text(target or work_dir(spark, "feed_lines"))
+    lines.orderBy("n").select("line").write.text(target or work_dir(spark, "feed_lines"))
     return lines
 
 

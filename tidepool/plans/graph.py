@@ -48,10 +48,9 @@ def air_graph_load(spark: SparkSession, root: str, target: str | None = None) ->
     """Write airport vertices, airline vertices and route edges; returns the edges."""
     base = target or work_dir(spark, "air_graph")
     g = load_air_graph(spark, root)
-    g.airports.select("iata", "name", "city", "country", "latitude", "longitude").write.mode(
-        "overwrite").parquet(f"{base}/airports")
-    g.airlines.select("iata", "name", "country", "active").write.mode("overwrite").parquet(f"{base}/airlines")
-    g.edges.select("src", "dst", "airline", "stops").write.mode("overwrite").parquet(f"{base}/edges")
+    g.airports.select("iata", "name", "city", "country", "latitude", "longitude").write.parquet(f"{base}/airports")
+    g.airlines.select("iata", "name", "country", "active").write.parquet(f"{base}/airlines")
+    g.edges.select("src", "dst", "airline", "stops").write.parquet(f"{base}/edges")
     return spark.read.parquet(f"{base}/edges")
 
 
@@ -250,7 +249,7 @@ def pagerank_write_back(spark: SparkSession, root: str, target: str | None = Non
     out = g.airports.join(ranks, F.col("iata") == F.col("v"), "left").select(
         "iata", "name", "country", F.coalesce("score", F.lit(1.0 - DAMPING)).alias("pagerank"))
     path = target or work_dir(spark, "airports_ranked")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -188,7 +188,7 @@ def merge_load(spark: SparkSession, batch: DataFrame, target: str | None, loaded
     merged = I.merge_upsert(current, batch.drop("interval_start"), "trip_id",
                             ["pickup_ts", "pu_zone_id", "fare_amount"],
                             {"loaded_at": F.to_timestamp_ntz(F.lit(str(loaded_at)))})
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return out
 
 
@@ -301,7 +301,7 @@ def backfill_hours(spark: SparkSession, root: str, first: datetime = datetime(20
     base = work_dir(spark, "backfill")
     backfill(spark, root, first, last, f"{base}/staging", None, f"{base}/target_v1")
     report = backfill(spark, root, first, last, f"{base}/staging", f"{base}/target_v1", f"{base}/target_v2")
-    report.write.mode("overwrite").parquet(f"{base}/report")
+    report.write.parquet(f"{base}/report")
     return spark.read.parquet(f"{base}/report")
 
 
