@@ -106,8 +106,11 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                         scores[label] = max(scores.get(label, 0.0), score)
             for label, first, pattern in phrases:
                 if first in plain:
+                    at = place = 0
                     for m in pattern.finditer(plain):
-                        places.append(len(plain[:m.start()].split()))
+                        place += len(plain[at:m.start()].split())
+                        at = m.start()
+                        places.append(place)
                         base.add(label)
             score = 1.0 if base else max(scores.values(), default=0.0)
             return len(words), sorted(places), sorted(base), sorted(base | scores.keys()), score

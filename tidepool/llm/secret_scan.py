@@ -8,6 +8,7 @@ bytes; random keys add nearly their own length.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,41 +73,60 @@ def novel_spans(packer: zstandard.ZstdCompressor, text: str, known: list[tuple[i
     return found
 
 
+def secret_scanner() -> Callable[[str], list[tuple[int, int, str]]]:
+    """A function that lists start, end and kind of each secret in a text, by start, then by KINDS."""
+    primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    packer = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
+
+    def scan(text: str) -> list[tuple[int, int, str]]:
+        known = pattern_spans(text)
+        return sorted(known + novel_spans(packer, text, known), key=lambda x: (x[0], KINDS.index(x[2])))
+
+    return scan
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``spans`` of the secrets in each whole text: kind, start and end in code points.
 
     Spans are ordered by start, then by kind as in KINDS; null and empty texts have none.
     """
     def start():
-        primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        packer = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
+        scan = secret_scanner()
+        return lambda text: ([{"kind": kind, "start": a, "end": b} for a, b, kind in scan(text)],)
 
-        def scan(text: str) -> tuple:
-            known = pattern_spans(text)
-            spans = sorted(known + novel_spans(packer, text, known), key=lambda x: (x[0], KINDS.index(x[2])))
-            return ([{"kind": kind, "start": a, "end": b} for a, b, kind in spans],)
+    return map_texts(docs, start, [StructField("spans", SPANS)], id_col, text_col)
 
-        return scan
 
-    return map_texts(docs, start, [StructField("spans", SPANS)], id_col, text_col)
+def masked(text: str, spans: list[tuple[int, int, str]], mask: str) -> str:
+    """``text`` with ``mask`` in place of each span; overlapping spans are replaced together."""
+    parts, at = [], 0
+    for start, end, _ in spans:
+        if start >= at:
+            parts += text[at:start], mask
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in its text replaced by ``mask``; other rows and columns stay as they are.
 
-    Overlapping spans are replaced together.  A column ``n_chars`` is brought up to date.
+    A column ``n_chars`` is brought up to date.
     """
+    def start():
+        scan = secret_scanner()
+
+        def hide(text: str) -> tuple[str | None]:
+            spans = scan(text)
+            return (masked(text, spans, mask) if spans else None,)
+
+        return hide
+
     keyed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    found = find_secrets(keyed, "row", "text")
-    text = F.col(f"row.{text_col}")
-    step = lambda done, x: F.struct(
-        F.when(x["start"] < done["at"], done["text"]).otherwise(F.concat(done["text"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(mask))).alias("text"),
-        F.greatest(done["at"], x["end"]).alias("at"))
-    masked = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step,
-                         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    new = found.withColumn("masked", F.when(F.size("spans") > 0, masked).otherwise(text))
-    changed = {text_col: F.col("masked")} | ({"n_chars": F.when(F.size("spans") > 0, F.length("masked")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return new.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
+    found = map_texts(keyed, start, [StructField("masked", StringType())], "row", "text")
+    changed = {text_col: F.coalesce("masked", F.col(f"row.`{text_col}`"))}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length("masked").cast(docs.schema["n_chars"].dataType), F.col("row.n_chars"))
+    return found.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def joined(spans: Column) -> Column:
