@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import logs as L
@@ -39,7 +40,8 @@ def test_a_fare_that_is_no_number_is_quarantined(spark):
 
 def test_neighbours_across_ranges_keep_null_keys(spark):
     rows = spark.createDataFrame([(None if i % 3 == 0 else i % 3, i) for i in range(60)], "k int, t int")
-    plain = {tuple(r) for r in R.lead_in_key(rows, "k", ["t"], "t", "after").collect()}
+    plain = {tuple(r) for r in rows.withColumn("after", F.lead("t").over(Window.partitionBy("k").orderBy("t"))).collect()}
+    assert {tuple(r) for r in R.lead_in_key(rows, "k", ["t"], "t", "after").collect()} == plain
     assert {tuple(r) for r in R.lead_in_key(rows, "k", ["t"], "t", "after", buckets=7).collect()} == plain and len(plain) == 60
 
 

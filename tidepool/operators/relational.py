@@ -301,25 +301,13 @@ def pass_fail(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
-# Rows one key may hold before per-key windows switch to range-bucketed neighbours.
-MAX_ROWS_PER_KEY_TASK = 2_000_000
-
-
 def _neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                       forward: bool, buckets: int | None) -> DataFrame:
-    if buckets is None:
-        # Measure first: a partial aggregation finds the largest key.  Below the bound a
-        # plain window per key is cheapest; above it the key is spread over ranges.
-        hottest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-        if hottest is None or hottest <= MAX_ROWS_PER_KEY_TASK:
-            w = Window.partitionBy(key).orderBy(*order)
-            return df.withColumn(out, (F.lead if forward else F.lag)(value).over(w))
     tagged, _ = range_buckets(df, [key, *order], buckets)
     inside = Window.partitionBy("_bucket", key).orderBy(*order)
-    edge_rank = Window.partitionBy("_bucket", key).orderBy(*[F.col(c).desc() if forward else F.col(c)
-                                                            for c in order])
-    local = (F.lead if forward else F.lag)(value).over(inside)
-    tagged = tagged.withColumn("_nb", local).withColumn("_edge", F.row_number().over(edge_rank) == 1)
+    neighbour = F.lead if forward else F.lag
+    # Both columns come from one sort, so that rows equal in ``order`` have one edge too.
+    tagged = tagged.withColumns({"_nb": neighbour(value).over(inside), "_nb_edge": neighbour(F.lit(True)).over(inside).isNull()})
     # One row per (bucket, key): the value at the bucket's first (for lead) or last (for lag)
     # row of the key, then the neighbouring bucket's value for the same key.  A key spans at
     # most as many rows here as there are buckets.
@@ -327,21 +315,20 @@ def _neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], value: str,
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_val"))
     ends = tagged.groupBy("_bucket", key).agg(pick(packed).alias("_end"))
     across = Window.partitionBy(key).orderBy("_bucket")
-    ends = ends.withColumn("_other", (F.lead if forward else F.lag)(F.col("_end._val")).over(across))
-    ends = ends.select(F.col("_bucket").alias("_at"), F.col(key).alias("_of"), "_other")
-    joined = tagged.join(ends, (F.col("_bucket") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_of")))
-    return (joined.withColumn(out, F.when(F.col("_edge"), F.col("_other")).otherwise(F.col("_nb")))
-            .drop("_bucket", "_nb", "_edge", "_other", "_at", "_of"))
+    ends = ends.withColumn("_nb_other", neighbour(F.col("_end._val")).over(across))
+    ends = ends.select(F.col("_bucket").alias("_nb_bucket"), F.col(key).alias("_nb_key"), "_nb_other")
+    joined = tagged.join(ends, (F.col("_bucket") == F.col("_nb_bucket")) & F.col(key).eqNullSafe(F.col("_nb_key")))
+    return (joined.withColumn(out, F.when(F.col("_nb_edge"), F.col("_nb_other")).otherwise(F.col("_nb")))
+            .drop("_bucket", "_nb", "_nb_edge", "_nb_other", "_nb_bucket", "_nb_key"))
 
 
 def lag_in_key(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                buckets: int | None = None) -> DataFrame:
     """``lag(value)`` within each key in ``order`` (a total order per key), skew-safe.
 
-    When some key holds more than ``MAX_ROWS_PER_KEY_TASK`` rows (or ``buckets`` is given),
-    rows are split into sampled ranges of ``(key, order)``, so a key holding a third of the
+    Rows are split into sampled ranges of ``(key, order)``, so a key holding a third of the
     rows spans many tasks; the first row of a key in a range takes its value from the last
-    row of the same key in the previous range.  Otherwise a plain window per key runs.
+    row of the same key in the previous range.  Null keys form one key.
     """
     return _neighbour_in_key(df, key, order, value, out, False, buckets)
 
