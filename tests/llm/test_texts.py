@@ -1,6 +1,7 @@
 """Per-text operators against plain Python on the same documents."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -66,15 +67,37 @@ def test_licenses(docs, rows, empty):
         low = "".join(c.lower() if c.isascii() else c for c in text or "")
         w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low)
         hits = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(w)) if w[k:k + len(phrase.split())] == phrase.split()]
-        lines = [set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", x)) for x in low.split("\n")]
-        also = {label for label, template in licenses.TEMPLATES for x in lines
-                if len(x & (t := set(re.findall(r"[a-z0-9]+", template.lower())))) >= licenses.CONTAINMENT * len(t)}
+        also = set()
+        for label, template in licenses.TEMPLATES:
+            t = re.findall(r"[a-z0-9]+", template.lower())
+            telling = {x for x in t if x.encode() in licenses.TELLING}
+            runs = (set(w[k:k + math.ceil(licenses.STRETCH * len(t))]) for k in range(len(w)))
+            if any(len(x & set(t)) >= licenses.CONTAINMENT * len(set(t)) and telling <= x for x in runs):
+                also.add(label)
         r = got[i]
         assert (r.n_words, r.places, r.base_labels) == (len(w), sorted(k for k, _ in hits), sorted({x for _, x in hits}))
         assert r.labels == sorted({x for _, x in hits} | also) and 0 <= r.score <= 1
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_license_notices_across_lines_and_apart(spark):
+    scattered = " some more text ".join("redistribution and use in source binary forms with or without modification are permitted".split())
+    notices = {
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided": ["bsd"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["mpl-2.0"],
+        "Licensed under the terms of the\nApache License, Version 2.0": ["apache", "apache-2.0"],
+        "Licensed under the Apache License, Version 1.0": ["apache"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "Licensed under CC BY-SA 4.0.": ["cc-by", "cc-by-sa"],
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Released under the BSD License": [],
+        scattered: [],
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices.values())
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:

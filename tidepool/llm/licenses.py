@@ -1,9 +1,10 @@
 """Licence notices in texts: fixed phrases, and an exact set-similarity join with templates.
 
-A line contains a template when it has at least CONTAINMENT of the template's distinct words.  All
-words of the templates are ordered by how often the corpus has them.  A line that contains a
-template must have one of its few rarest words (the prefix), must have enough words, and must have
-enough left after the first one that matches; only lines that pass these filters are compared.
+A text contains a template when a run of its consecutive words, STRETCH times as long as the template
+and across line breaks, has at least CONTAINMENT of the template's distinct words and all of those
+that tell licences apart.  All words of the templates are ordered by how often the corpus has them.
+A text that contains a template must have its rarest telling word or, if it has none, one of its few
+rarest words (the prefix), and enough of its words in all; only runs of such texts are compared.
 The templates are a short fixed list, so they go to the texts and no text is shuffled.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from tidepool.llm.common import map_texts, table
 
 CONTAINMENT = 0.8
+# Words of a compared run for each word of the template: notices have words added, such as "the terms of".
+STRETCH = 1.5
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -39,6 +43,8 @@ TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
+# Words that tell one licence from another; a notice must have those of its template.
+TELLING = frozenset((b"2", b"apache", b"attribution", b"gnu", b"mit", b"mozilla", b"nc", b"sa"))
 # Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 PLAIN = bytes(i if i > 127 else ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in range(256))
 
@@ -55,27 +61,46 @@ def word_ranks(docs: DataFrame, words: set[str], text_col: str = "text") -> dict
     return {w.encode(): i for i, w in enumerate(sorted(words, key=lambda w: (counts.get(w, 0), w)))}
 
 
+def most_in_run(words: list[bytes], template: frozenset[bytes], telling: frozenset[bytes], length: int) -> int:
+    """Most distinct words of ``template`` in ``length`` consecutive words that have all of ``telling``."""
+    most, inside, counts = 0, deque(), {}
+    for place, word in enumerate(words):
+        if word in template:
+            inside.append((place, word))
+            counts[word] = counts.get(word, 0) + 1
+            while inside[0][0] <= place - length:
+                _, gone = inside.popleft()
+                counts[gone] -= 1
+                if not counts[gone]:
+                    del counts[gone]
+            if len(counts) > most and telling <= counts.keys():
+                most = len(counts)
+    return most
+
+
 class TemplateIndex:
-    """Finds all templates that a line contains, for one word order and containment."""
+    """Finds all templates that a text contains, for one word order and containment."""
 
-    def __init__(self, templates: list[tuple[str, frozenset[bytes]]], ranks: dict[bytes, int], containment: float):
+    def __init__(self, templates: list[tuple[str, list[bytes]]], ranks: dict[bytes, int], containment: float):
         self.ranks, self.by_word = ranks, {}
         for label, words in templates:
-            need = math.ceil(containment * len(words) - 1e-9)
-            ordered = sorted(words, key=ranks.__getitem__)
-            for place, word in enumerate(ordered[:len(words) - need + 1]):
-                self.by_word.setdefault(word, []).append((label, words, need, len(words) - place))
-
-    def matches(self, words: set[bytes]) -> dict[str, float]:
+            distinct = frozenset(words)
+            need = math.ceil(containment * len(distinct) - 1e-9)
+            telling = distinct & TELLING
+            ordered = sorted(telling or distinct, key=ranks.__getitem__)
+            entry = (label, distinct, telling, need, math.ceil(STRETCH * len(words)))
+            for word in ordered[:1 if telling else len(distinct) - need + 1]:
+                self.by_word.setdefault(word, []).append(entry)
+
+    def matches(self, words: list[bytes]) -> dict[str, float]:
         """Label and containment of every template that ``words`` contains."""
         found: dict[str, float] = {}
-        ordered = sorted((w for w in words if w in self.ranks), key=self.ranks.__getitem__)
-        for place, word in enumerate(ordered):
-            for label, template, need, left in self.by_word.get(word, ()):
-                if len(words) >= need and min(left, len(ordered) - place) >= need - len(template) + left:
-                    common = len(template & words)
-                    if common >= need:
-                        found[label] = max(found.get(label, 0.0), common / len(template))
+        present = self.ranks.keys() & words
+        for label, template, telling, need, length in {x for word in present for x in self.by_word.get(word, ())}:
+            if len(template & present) >= need and telling <= present:
+                common = most_in_run(words, template, telling, length)
+                if common >= need:
+                    found[label] = max(found.get(label, 0.0), common / len(template))
         return found
 
 
@@ -87,23 +112,19 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     ``labels`` those of the templates too, and ``score`` the largest containment found, 1 for a phrase.
     Null and empty texts have none.
     """
-    sets = [(label, frozenset(plain_words(text.encode()))) for label, text in templates]
-    ranks = word_ranks(docs, {w.decode() for _, words in sets for w in words}, text_col)
+    notices = [(label, plain_words(text.encode())) for label, text in templates]
+    ranks = word_ranks(docs, {w.decode() for _, words in notices for w in words}, text_col)
 
     def start():
-        index = TemplateIndex(sets, ranks, containment)
+        index = TemplateIndex(notices, ranks, containment)
         rare = set(index.by_word)
         phrases = [(label, phrase.split()[0].encode(), re.compile(rb"(?<![^ ])" + b" +".join(phrase.encode().split()) + rb"(?![^ ])")) for phrase, label in PHRASES.items()]
 
         def scan(text: str) -> tuple:
-            raw = text.encode()
-            plain = raw.translate(PLAIN)
+            plain = text.encode().translate(PLAIN)
             words = plain.split()
-            places, base, scores = [], set(), {}
-            if not rare.isdisjoint(words):
-                for line in raw.split(b"\n"):
-                    for label, score in index.matches(set(plain_words(line))).items():
-                        scores[label] = max(scores.get(label, 0.0), score)
+            places, base = [], set()
+            scores = {} if rare.isdisjoint(words) else index.matches(words)
             for label, first, pattern in phrases:
                 if first in plain:
                     at = place = 0
