@@ -61,6 +61,20 @@ def test_secrets(docs, rows, empty):
     assert secret_scan.mask_secrets(empty).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "Authorization: Bearer {0}\nAuthorization: Bearer {0}\n",
+    "{0} # credential",
+    "credential {0} " + "and so on " * 17 + "{0} credential",
+    "the credential auth={0} is the same credential as {0}",
+])
+def test_copied_secrets_and_words_after_them(text):
+    key = "Zk3vQ9xLw7RtYp2NsHd8FgJb5"  # invented for this test
+    text = text.format(key)
+    spans = secret_scan.secret_scanner()(text)
+    assert [k for _, _, k in spans] == ["novel"] * text.count(key)
+    assert key not in secret_scan.masked(text, spans, "[secret]")
+
+
 def test_licenses(docs, rows, empty):
     got = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
     for i, text, *_ in rows:

@@ -1,8 +1,9 @@
 """Secrets in texts: known patterns, and strings that a primed compressor finds incompressible.
 
 A candidate near a word such as "credential" is compressed after its surroundings, with a
-dictionary of common identifiers.  Names, paths and prose repeat what came before and add few
-bytes; random keys add nearly their own length.
+dictionary of common identifiers.  Names, paths and prose resemble what stands around them and add
+few bytes; random keys add nearly their own length.  Other copies of the candidate don't count as
+surroundings, since a key that stands twice is no less secret.
 """
 
 from __future__ import annotations
@@ -58,17 +59,33 @@ def novelty(packer: zstandard.ZstdCompressor, around: str, candidate: str) -> fl
     return (len(packer.compress(context + candidate.encode())) - len(packer.compress(context))) / len(candidate)
 
 
+def without_copies(text: str, candidate: str) -> str:
+    """``text`` with blanks in place of ``candidate`` and of its value, if it has the form name=value."""
+    for copy in (candidate, candidate.strip("=").rpartition("=")[2]):
+        if CANDIDATE.fullmatch(copy):
+            text = text.replace(copy, " " * len(copy))
+    return text
+
+
+def surroundings(text: str, start: int, end: int) -> str:
+    """AROUND characters on both sides of a candidate, without its copies, also those only partly within."""
+    candidate, reach = text[start:end], AROUND + end - start
+    before = without_copies(text[max(0, start - reach):start], candidate)
+    after = without_copies(text[end:end + reach], candidate)
+    return before[-AROUND:] + after[:AROUND]
+
+
 def novel_spans(packer: zstandard.ZstdCompressor, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Incompressible strings shortly after a sensitive word, apart from ``known`` spans."""
+    """Incompressible strings close to a sensitive word on either side, apart from ``known`` spans."""
     low = text.lower()
     if not any(x in low for x in SENSITIVE):
         return []
     found = []
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        before = text[max(0, start - NEAR):start].lower()
-        if any(x in before for x in SENSITIVE) and all(end <= a or start >= b for a, b, _ in known):
-            if novelty(packer, text[max(0, start - AROUND):start] + text[end:end + AROUND], m[0]) >= NOVELTY:
+        near = f"{text[max(0, start - NEAR):start]} {text[end:end + NEAR]}".lower()
+        if any(x in near for x in SENSITIVE) and all(end <= a or start >= b for a, b, _ in known):
+            if novelty(packer, surroundings(text, start, end), m[0]) >= NOVELTY:
                 found.append((start, end, "novel"))
     return found
 
