@@ -146,6 +146,15 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_repeated_urls_count_once_in_training(spark):
+    urls = [f"http://site{i}.example.org/de/{i}" for i in range(30)] + [f"http://casino-{'x' * 30}{i}.example.org/{i}" for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.substring_index("url", "/", 3))
+    pages = pages.select("url", F.substring_index("host", "/", -1).alias("host"), F.lit("/").alias("path"), F.col("url").contains("casino").cast("int").alias("label"))
+    often = pages.crossJoin(spark.range(100)).drop("id")
+    blocked = {r.url: r.blocked >= 0.5 for r in url_filter.blocked_probability(often, rows=60).collect()}
+    assert blocked == {url: "casino" in url for url in urls}
+
+
 def test_ranking_on_held_out_labels(spark, sf001, docs):
     texts, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     ranked = preference_ranking.document_ranking(spark, sf001)

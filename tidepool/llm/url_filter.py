@@ -96,11 +96,12 @@ def blocked_probability(urls: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame
                     .withColumn(f"{key}_blocked", F.coalesce(f"{key}_blocked", F.lit(average))))
     if not 0 < average < 1:
         return featured.withColumn("blocked", F.lit(average))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(featured)
-    sample = (assembled.where("label is not null").select("url", "features", F.col("label").cast("double").alias("label"))
-              .orderBy(F.xxhash64("url")).limit(rows).select("features", "label"))
-    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=42, cacheNodeIds=False).fit(sample.repartition(4))
-    return trees.transform(assembled).withColumn("blocked", vector_to_array("probability")[1])
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    sample = (featured.where("label is not null").select("url", F.col("label").cast("double").alias("label"), *FEATURES).distinct()
+              .orderBy(F.xxhash64("url"), "url", "label").limit(rows))
+    learnt = assembler.transform(sample).select("features", "label").repartition(4)
+    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=42, cacheNodeIds=False).fit(learnt)
+    return trees.transform(assembler.transform(featured)).withColumn("blocked", vector_to_array("probability")[1])
 
 
 def labelled_by_host(host: Column) -> Column:
