@@ -110,3 +110,23 @@ def test_communities_raise_modularity(spark, sf001):
     assert comm.count() == g.airports.count()
     rows = P.airport_communities(spark, sf001).collect()
     assert rows and all(0 < r.top_country_share <= 1 for r in rows)
+
+
+def test_communities_are_settled_and_whole(spark, sf001):
+    from tidepool.operators import graph as G
+    verts, edges = _graph(sf001)
+    g = P.load_air_graph(spark, sf001)
+    comm, _ = G.louvain_local_moves(g.airports, g.edges)
+    of = {r.v: r.c for r in comm.collect()}
+    links, degree, total = defaultdict(lambda: defaultdict(int)), defaultdict(int), defaultdict(int)
+    for a, b, _, _ in edges:
+        for u, v in ((a, b), (b, a)) if a != b else ():
+            links[u][of[v]] += 1
+            degree[u] += 1
+            total[of[u]] += 1
+    two_m = sum(degree.values())
+    for v in degree:
+        gain = lambda c: links[v][c] * two_m - degree[v] * (total[c] - (degree[v] if c == of[v] else 0))
+        assert gain(of[v]) >= max(0, *map(gain, list(links[v])))
+    rows = P.airport_communities(spark, sf001).collect()
+    assert sum(r.airports for r in rows) == len(verts) == len(of)

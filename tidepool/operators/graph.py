@@ -10,6 +10,8 @@ such strings of equal hop count is comparing their code sequences.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,7 +183,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     directions of its pair; self-loops are left out of the moves."""
     pairs = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-    w = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    w = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
     return w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
         w.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))
 
@@ -200,43 +202,56 @@ def modularity(adj: DataFrame, comm: DataFrame) -> float:
     return inside / two_m - sq / (two_m * two_m)
 
 
-def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int = 10, seed: int = 11) -> tuple[DataFrame, float]:
+def _raising_moves(adj: DataFrame, deg: DataFrame, comm: DataFrame, two_m: int, rnd: int) -> DataFrame:
+    """Each vertex's best move, ``(v, new_c, more)``, if it alone would raise modularity.
+
+    A vertex can join a neighbour's community or leave for one of its own.  ``more`` is the
+    rise times a constant; whole numbers keep it exact.
+    """
+    own = comm.join(deg.withColumnRenamed("u", "v"), "v")
+    links = (adj.join(comm.select(F.col("v").alias("u"), F.col("c").alias("cn")), "u").select("v", "cn", "w")
+             .unionByName(own.select("v", F.col("c").alias("cn"), F.lit(0).cast("long").alias("w")))
+             .groupBy("v", "cn").agg(F.sum("w").alias("k_in")))
+    tot = own.groupBy(F.col("c").alias("cn")).agg(F.sum("k").alias("tot"))
+    stays = F.col("cn") == F.col("c")
+    gain = F.col("k_in") * two_m - F.col("k") * (F.col("tot") - F.when(stays, F.col("k")).otherwise(0))
+    best = (links.join(tot, "cn").join(own, "v").withColumn("gain", gain).groupBy("v")
+            .agg(F.max(F.struct("gain", "cn")).alias("b"), F.max(F.when(stays, F.col("gain"))).alias("stay")))
+    alone = F.concat_ws(":", "v", F.lit(rnd))
+    return best.select("v", F.when(F.col("b.gain") >= 0, F.col("b.cn")).otherwise(alone).alias("new_c"),
+                       (F.greatest("b.gain", F.lit(0)) - F.col("stay")).alias("more")).where("more > 0")
+
+
+def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int | None = None,
+                        seed: int = 11) -> tuple[DataFrame, float]:
     """Modularity communities by the local-moving phase of Louvain (Blondel et al., 2008).
 
-    Each round every vertex in a hashed half of the vertices (the half alternates, so
-    simultaneous moves cannot swap back and forth) moves to the neighbouring community
-    with the largest modularity gain, if positive.  Rounds stop when nothing moves or
-    modularity stops rising.  Returns ``(v, c)`` and the final modularity.
+    Each round a hashed half of the vertices that would raise modularity move at once.  If
+    their moves together don't raise it, a smaller share is tried, down to the single best
+    move, which always does.  Ends when no move is left, or after ``rounds`` if given.
+    Returns ``(v, c)`` and the final modularity.
     """
     adj = _cut(_undirected(edges))
-    two_m = adj.agg(F.sum("w")).first()[0] or 0.0
+    two_m = adj.agg(F.sum("w")).first()[0] or 0
     deg = _cut(adj.groupBy("u").agg(F.sum("w").alias("k")))
     comm = _cut(vertices.select(F.col("iata").alias("v")).withColumn("c", F.col("v")))
     best_q = modularity(adj, comm)
-    if two_m == 0:
-        return comm, best_q
-    for rnd in range(rounds):
-        cu = comm.select(F.col("v").alias("u"), F.col("c").alias("cn"))
-        k_in = adj.join(cu, "u").groupBy("v", "cn").agg(F.sum("w").alias("k_in"))
-        tot = deg.join(comm.withColumnRenamed("v", "u"), "u").groupBy(F.col("c").alias("cn")).agg(
-            F.sum("k").alias("tot"))
-        own = comm.join(deg.withColumnRenamed("u", "v"), "v")
-        cand = k_in.join(tot, "cn").join(own, "v")
-        tot_wo = F.when(F.col("cn") == F.col("c"), F.col("tot") - F.col("k")).otherwise(F.col("tot"))
-        gain = F.col("k_in") - F.col("k") * tot_wo / F.lit(two_m)
-        scored = cand.withColumn("gain", gain)
-        stay = scored.where(F.col("cn") == F.col("c")).select("v", F.col("gain").alias("stay"))
-        best = scored.groupBy("v").agg(F.max(F.struct("gain", F.col("cn").alias("cn"))).alias("b"))
-        movers = (F.pmod(F.xxhash64("v", F.lit(seed + rnd)), F.lit(2)) == 0)
-        moves = (best.join(stay, "v", "left").join(comm, "v")
-                 .where(movers & (F.col("b.gain") > F.coalesce("stay", F.lit(0.0)) + F.lit(1e-12))
-                        & (F.col("b.cn") != F.col("c")))
-                 .select("v", F.col("b.cn").alias("new_c")))
-        if moves.isEmpty():
-            continue
-        proposal = _cut(comm.join(moves, "v", "left").select("v", F.coalesce("new_c", "c").alias("c")))
+    moves, share = None, 2
+    for rnd in itertools.count() if rounds is None else range(rounds):
+        if moves is None:
+            moves = _cut(_raising_moves(adj, deg, comm, two_m, rnd))
+            left = moves.count()
+        if not left:
+            break
+        single = share > left
+        if single:
+            movers = moves.orderBy(F.desc("more"), "v").limit(1)
+        else:
+            movers = moves.where(F.pmod(F.xxhash64("v", F.lit(seed + rnd)), F.lit(share)) == 0)
+        proposal = _cut(comm.join(movers, "v", "left").select("v", F.coalesce("new_c", "c").alias("c")))
         q = modularity(adj, proposal)
-        if q <= best_q + 1e-12:
-            continue
-        comm, best_q = proposal, q
+        if single or q > best_q:
+            comm, best_q, moves, share = proposal, q, None, max(2, share // 2)
+        else:
+            share *= 2
     return comm, best_q

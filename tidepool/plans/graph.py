@@ -276,7 +276,8 @@ WHERE src NOT IN (SELECT iata FROM gone) AND dst NOT IN (SELECT iata FROM gone)
 
 def airport_communities(spark: SparkSession, root: str) -> DataFrame:
     """Modularity communities of the route graph, summarised by country: per community its
-    size, number of countries, most common country and that country's share."""
+    size, number of countries, most common country and that country's share.  Airports that no
+    community gains from are communities of one."""
     g = load_air_graph(spark, root)
     comm, q = G.louvain_local_moves(g.airports, g.edges)
     members = comm.join(g.airports.select(F.col("iata").alias("v"), "country"), "v")
@@ -287,5 +288,4 @@ def airport_communities(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.struct("n", F.negative(F.lit(0)), "country")).alias("top"))
     return (summary.join(named, "c").select(
         "community", "airports", "countries", F.col("top.country").alias("top_country"),
-        (F.col("top.n") / F.col("airports")).alias("top_country_share"), F.lit(q).alias("modularity"))
-        .where(F.col("airports") > 1))
+        (F.col("top.n") / F.col("airports")).alias("top_country_share"), F.lit(q).alias("modularity")))
