@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,12 +27,11 @@ from tidepool.llm.common import table
 from tidepool.session import work_dir
 
 DEPTH = 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Bytes of text whose contexts are held at once.
 PART_BYTES = 1 << 20
 # Neither is ever part of a word: one precedes each text, the other ends it.
 START, END = b"\xff", b"\n"
-ASKED = "block long, word binary, gram long, n long"
 SCORES = "n_tokens long, n_known long, n_bytes long, known_score double, score double"
 
 
@@ -95,44 +94,72 @@ def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return values, np.bincount(place, np.concatenate([n for _, n in counts]), len(values)).astype(np.int64)
 
 
-def distinct_parts(blocks: DataFrame, depth: int) -> DataFrame:
-    """The distinct words and grams of each block, and how often its training texts have them.
+def _of_blocks(blocks: DataFrame, part: str, kind: str, count: Callable[[list[bytes], list[bytes]], tuple[pa.Array, pa.Array]]) -> DataFrame:
+    """``block``, a ``part`` of its texts and how often the training ones among them have it (``n``).
 
-    Each row has a word or a gram.  A text's end counts as a word.  A block that two tasks read gives some rows twice,
-    each with its own count.
+    ``count`` lists the distinct parts of training and other texts.  A block that two tasks read in halves gives
+    the parts of each half.
     """
-    arrow = pa.schema([("block", pa.int64()), ("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
+    schema = StructType.fromDDL(f"block long, {part} {kind}, n long")
+    arrow = to_arrow_schema(schema)
 
-    def send(block: int, train: list[bytes], others: list[bytes]) -> Iterator[pa.RecordBatch]:
-        words = Counter()
-        for text in train:
-            words.update(text.split())
-        words[END] = len(train)
-        for text in others:
-            words.update(dict.fromkeys(text.split(), 0))
-        grams = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for texts, weight in ((train, 1), (others, 0)):
-            for part, _, _ in grams_of(texts, depth):
-                values, n = np.unique(part, return_counts=True)
-                grams.append((values, n * weight))
-        values, n = _merged(grams)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                          pa.array(list(words.values()), pa.int64())], schema=arrow)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), block)), pa.nulls(len(values), pa.binary()), pa.array(values), pa.array(n)], schema=arrow)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send():
+            values, n = count(texts[True], texts[False])
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(values), block)), pa.array(values, arrow.field(1).type), pa.array(n, pa.int64())], schema=arrow)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, texts = None, {True: [], False: []}
         for batch in batches:
-            for b, train, text in zip(*(batch.column(c).to_pylist() for c in ("block", "train", "text"))):
-                if b != block and block is not None:
-                    yield from send(block, texts[True], texts[False])
+            for of, train, text in zip(*(batch.column(c).to_pylist() for c in ("block", "train", "text"))):
+                if of != block and block is not None:
+                    yield send()
                     texts = {True: [], False: []}
-                block = b
+                block = of
                 texts[train].append(text)
         if block is not None:
-            yield from send(block, texts[True], texts[False])
+            yield send()
+
+    return blocks.select("block", "train", "text").mapInArrow(run, schema)
 
-    return blocks.select("block", "train", "text").mapInArrow(count, ASKED)
+
+def count_words(train: list[bytes]) -> Counter:
+    """How often the texts have each word; their ends count as a word."""
+    words = Counter({END: len(train)})
+    for text in train:
+        words.update(text.split())
+    return words
+
+
+def shared_words(blocks: DataFrame) -> DataFrame:
+    """For each word of each block its count in all training texts, ``n``, and whether the row is the word's first.
+
+    Most words of a large corpus stand in one block only.  That block knows their count already, so their
+    ``word`` is null here.  A word's rows are as many as the blocks that have it, not as its occurrences.
+    """
+    def count(train: list[bytes], others: list[bytes]):
+        words = count_words(train)
+        for text in others:
+            words.update(dict.fromkeys(text.split(), 0))
+        return list(words), list(words.values())
+
+    of_word = Window.partitionBy("word")
+    return _of_blocks(blocks, "word", "binary", count).select(
+        "block", F.when(F.count("*").over(of_word) > 1, F.col("word")).alias("word"), F.sum("n").over(of_word).alias("n"),
+        (F.row_number().over(of_word.orderBy("block")) == 1).alias("first"))
+
+
+def block_grams(blocks: DataFrame, depth: int) -> DataFrame:
+    """The distinct grams of each block with their counts in its training texts."""
+    def count(train: list[bytes], others: list[bytes]):
+        found = []
+        for texts, weight in ((train, 1), (others, 0)):
+            for part, _, _ in grams_of(texts, depth):
+                values, n = np.unique(part, return_counts=True)
+                found.append((values, n * weight))
+        values, place = np.unique(np.concatenate([v for v, _ in found]), return_inverse=True)
+        return values, np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
+
+    return _of_blocks(blocks, "gram", "long", count)
 
 
 def log_gamma(x: Column) -> Column:
@@ -148,32 +175,36 @@ def _with_estimate(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("alone", log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5) - log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi))
 
 
+def _bits(gram: Column) -> list[Column]:
+    """The eight binary choices of a gram's last byte: ``node`` is the bits before it behind a leading 1."""
+    byte = gram.bitwiseAND(F.lit(255)).cast("int")
+    return [F.struct((F.shiftright(byte, 8 - j) + (1 << j)).alias("node"), F.shiftright(byte, 7 - j).bitwiseAND(F.lit(1)).alias("bit")) for j in range(8)]
+
+
 def _choices(grams: DataFrame) -> DataFrame:
-    """The eight binary choices of each gram's last byte: ``node`` is the bits before it behind a leading 1."""
-    byte = F.col("gram").bitwiseAND(F.lit(255))
-    choice = lambda j: F.struct((F.shiftright(byte, 8 - j) + (1 << j)).alias("node"), F.shiftright(byte, 7 - j).bitwiseAND(F.lit(1)).alias("bit"))
-    return grams.withColumn("choice", F.explode(F.array(*map(choice, range(8))))).select("*", F.shiftright("gram", 8).alias("context"), "choice.*").drop("choice")
+    return grams.select("*", F.shiftright("gram", 8).alias("context"), F.explode(F.array(*_bits(F.col("gram")))).alias("choice")).select("*", "choice.*")
 
 
 def _nearest(context: Column, size: int) -> Column:
     return context.bitwiseAND(F.lit(2 ** (8 * size) - 1))
 
 
-def weigh_contexts(grams: DataFrame, depth: int) -> DataFrame:
+def weigh_contexts(grams: DataFrame, depth: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``cost`` of each of ``grams`` (gram, n): log10 of the last byte's probability behind its context.
 
     Grams that never occurred (n = 0) get theirs from the shorter contexts.  A node's counts and weight
-    come from its children by partial sums, and a node has 256 children at most, so no key is hot.
+    come from its children by partial sums.  A node has 256 children at most and a context 255 nodes, so no
+    key is hot.  ``stored`` writes a table that is read more than once.
     """
     n = F.col("n")
-    level = _with_estimate(_choices(grams).groupBy("context", "node").agg(F.sum(n * (1 - F.col("bit"))).alias("zeros"), F.sum(n * F.col("bit")).alias("ones")))
-    levels = [level.withColumns({"weighted": F.col("alone"), "own": F.lit(1.0)})]
+    level = _choices(grams).groupBy("context", "node").agg(F.sum(n * (1 - F.col("bit"))).alias("zeros"), F.sum(n * F.col("bit")).alias("ones"))
+    levels = [stored(_with_estimate(level).withColumns({"weighted": F.col("alone"), "own": F.lit(1.0)}), f"contexts-{depth}")]
     for size in reversed(range(depth)):
         parents = levels[0].groupBy(_nearest(F.col("context"), size).alias("context"), "node").agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split"))
         gap = F.col("split") - F.col("alone")
-        levels.insert(0, _with_estimate(parents).withColumns({
-            "weighted": F.greatest("split", "alone") + F.log1p(F.exp(-F.abs(gap))) - math.log(2), "own": 1 / (1 + F.exp(gap))}).drop("split"))
+        levels.insert(0, stored(_with_estimate(parents).withColumns({
+            "weighted": F.greatest("split", "alone") + F.log1p(F.exp(-F.abs(gap))) - math.log(2), "own": 1 / (1 + F.exp(gap))}), f"contexts-{size}"))
     one, rest = F.lit(0.0), F.lit(1.0)
     for size, level in enumerate(levels):
         nodes = level.select("context", "node", "own", ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("estimate"))
@@ -182,8 +213,10 @@ def weigh_contexts(grams: DataFrame, depth: int) -> DataFrame:
             nodes = nodes.join(above, (_nearest(F.col("context"), size - 1) == F.col("_context")) & (F.col("node") == F.col("_node")))
             one, rest = F.col("one"), F.col("rest")
         mixed = nodes.select("context", "node", (one + rest * F.col("own") * F.col("estimate")).alias("one"), (rest * (1 - F.col("own"))).alias("rest"))
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return _choices(grams.select("gram")).join(mixed, ["context", "node"]).groupBy("gram").agg(F.sum(F.log10(chance)).alias("cost"))
+    chances = mixed.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "one"))).alias("ones"))
+    chance = lambda c: F.when(c["bit"] == 1, F.element_at("ones", c["node"])).otherwise(1 - F.element_at("ones", c["node"]))
+    cost = sum((F.log10(chance(c)) for c in _bits(F.col("gram"))), F.lit(0.0))
+    return grams.select("gram", F.shiftright("gram", 8).alias("context")).join(chances, "context").select("gram", cost.alias("cost"))
 
 
 def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text",
@@ -205,26 +238,24 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     blocks = stored(pack_blocks(rows, block_bytes), "blocks")
-    asked = stored(distinct_parts(blocks, depth), "asked")
-    words, grams = asked.where("word is not null").select("block", "word", "n"), asked.where("gram is not null").select("block", "gram", "n")
-    counts = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    costs = weigh_contexts(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth)
-    known = words.select("block", "word").join(counts, "word").select("block", "word", F.lit(None).cast("long").alias("gram"), F.col("n").cast("double").alias("value"))
+    words, grams = stored(shared_words(blocks), "words"), stored(block_grams(blocks, depth), "grams")
+    n_all, n_distinct = words.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    costs = weigh_contexts(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth, stored)
+    known = words.where("word is not null").select("block", "word", F.lit(None).cast("long").alias("gram"), F.col("n").cast("double").alias("value"))
     priced = grams.select("block", "gram").join(costs, "gram").select("block", F.lit(None).cast("binary").alias("word"), "gram", F.col("cost").alias("value"))
     schema = StructType([blocks.schema["id"], *StructType.fromDDL(SCORES).fields])
     arrow = to_arrow_schema(schema)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        is_word = answers.column("word").is_valid()
-        of_words, of_grams = answers.filter(is_word), answers.filter(answers.column("gram").is_valid())
-        often = dict(zip(of_words.column("word").to_pylist(), of_words.column("value").to_pylist()))
+        of_words, of_grams = (answers.filter(answers.column(c).is_valid()) for c in ("word", "gram"))
+        lines = texts.column("text").to_pylist()
+        often = count_words([line for line, train in zip(lines, texts.column("train").to_pylist()) if train])
+        often = {**often, **dict(zip(of_words.column("word").to_pylist(), of_words.column("value").to_pylist()))}
         order = np.argsort(of_grams.column("gram").to_numpy())
         gram, cost = of_grams.column("gram").to_numpy()[order], of_grams.column("value").to_numpy()[order]
-        lines = texts.column("text").to_pylist()
         n_tokens, n_known, known_score = [], [], []
         for line in lines:
-            seen = np.array([often[END], *map(often.__getitem__, line.split())])
+            seen = np.array([often.get(word, 0) for word in (END, *line.split())])
             n_tokens.append(len(seen))
             n_known.append(np.count_nonzero(seen))
             known_score.append(np.log10(seen + 1).sum())
@@ -234,7 +265,7 @@ def score_texts(docs: DataFrame, train: Column, depth: int = DEPTH, id_col: str
         made = [texts.column("id"), n_tokens, n_known, [len(x) + 1 for x in lines], known_score, total]
         return pa.table([x if isinstance(x, pa.ChunkedArray) else pa.array(x, f.type) for x, f in zip(made, arrow)], schema=arrow)
 
-    scored = blocks.select("block", "id", "text").groupBy("block").cogroup(known.union(priced).groupBy("block")).applyInArrow(score, schema)
+    scored = blocks.groupBy("block").cogroup(known.union(priced).groupBy("block")).applyInArrow(score, schema)
     return scored.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"),
         (F.col("known_score") - F.col("n_tokens") * math.log10(n_all + n_distinct + 1)).alias("base_score"), "score",
