@@ -1,5 +1,6 @@
 """Delimited files, keys, sorts and limits over small made-up rows; marks and partitionings that are kept."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import graph as G
@@ -15,6 +16,15 @@ def test_header_file_is_typed_by_its_schema(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, "Mott Haven, Port Morris"), (2, None)]
 
 
+def test_header_file_is_read_by_name(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text('name,extra,zone_id\n"The ""Old"" Field, North",x,7\nQueens,y,no number\n')
+    path = str(tmp_path / "zones.csv")
+    rows = csv.scan_csv_header(spark, path, "zone_id int, name string").collect()
+    assert [tuple(r) for r in rows] == [(7, 'The "Old" Field, North'), (None, "Queens")]
+    with pytest.raises(ValueError, match="borough"):
+        csv.scan_csv_header(spark, path, "zone_id int, borough string")
+
+
 def test_positional_file_with_null_marker_and_doubled_quotes(spark, tmp_path):
     (tmp_path / "airports.dat").write_text('1,"The ""Old"" Field",\\N,x\nfew,"Plain",ABC,y\n')
     rows = csv.scan_csv_positional(spark, str(tmp_path / "airports.dat"), {0: "id", 1: "name", 2: "iata"}, {"id": "int"}).collect()

@@ -102,10 +102,10 @@ def test_repeated_backfill_leaves_target_unchanged(spark, sf001):
     from tidepool.session import work_dir
     base = work_dir(spark, "t_backfill")
     first, last = datetime(2024, 1, 15, 0), datetime(2024, 1, 15, 5)
-    r1 = L.backfill(spark, sf001, first, last, f"{base}/staging", None, f"{base}/v1")
-    r2 = L.backfill(spark, sf001, first, last, f"{base}/staging", f"{base}/v1", f"{base}/v2")
+    r1 = L.backfill(spark, sf001, first, last, f"{base}/staging", f"{base}/target")
+    v1 = sorted(map(tuple, L.merged_trips(spark, f"{base}/target").collect()))
+    r2 = L.backfill(spark, sf001, first, last, f"{base}/staging", f"{base}/target")
     assert sorted(map(tuple, r1.collect())) == sorted(map(tuple, r2.collect()))
     assert len(r1.collect()) == 6
-    v1 = sorted(map(tuple, spark.read.parquet(f"{base}/v1").collect()))
-    v2 = sorted(map(tuple, spark.read.parquet(f"{base}/v2").collect()))
+    v2 = sorted(map(tuple, L.merged_trips(spark, f"{base}/target").collect()))
     assert v1 == v2 and len(v1) == sum(r.staged_rows for r in r1.collect())

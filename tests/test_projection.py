@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions import projection as PR
+from tidepool.operators.spatial import require_srid
+from tidepool.plans.spatial import reproject_vertices
 
 
 def test_round_trip_and_origin(spark):
@@ -22,3 +25,24 @@ def test_round_trip_and_origin(spark):
     assert abs(origin.x - 984250.0) < 1e-6 and abs(origin.y) < 1e-6
     midtown = back[1]
     assert 980000 < midtown.x < 1000000 and 200000 < midtown.y < 230000
+
+
+def test_vertices_of_every_ring_in_order(spark):
+    square = [(-73.985656, 40.748433), (-73.98, 40.75), (-73.97, 40.74), (-73.985656, 40.748433)]
+    parts = [[square, square[:2]], [square]]
+    shapes = spark.createDataFrame([(7, 4326, parts), (7, 4326, parts[:1])], "zone_id int, srid int, parts array<array<array<struct<x:double,y:double>>>>")
+    feet = require_srid(shapes).select("zone_id", PR.transform_parts(F.col("parts"), lambda x, y: PR.forward(PR.NY_LONG_ISLAND, x, y)).alias("parts"))
+    got = [tuple(r) for r in reproject_vertices(feet).collect()]
+    want = [(7, p, r, v, *at) for shape in (parts, parts[:1]) for p, rings in enumerate(shape, 1) for r, ring in enumerate(rings, 1) for v, at in enumerate(ring, 1)]
+    assert sorted(r[:4] for r in got) == sorted(r[:4] for r in want)
+    for r in got:
+        assert any(r[:4] == w[:4] and abs(r[6] - w[4]) < 1e-9 and abs(r[7] - w[5]) < 1e-9 for w in want)
+    first = next(r for r in got if r[:4] == (7, 1, 1, 1))
+    assert abs(first[4] - 988224.427) < 0.01 and abs(first[5] - 211951.303) < 0.01
+
+
+@pytest.mark.parametrize("srid", [2263, None])
+def test_shapes_in_another_system_are_refused(spark, srid):
+    shapes = spark.createDataFrame([(1, srid, [])], "zone_id int, srid int, parts array<array<array<struct<x:double,y:double>>>>")
+    with pytest.raises(Exception, match="expected SRID 4326"):
+        require_srid(shapes).select("zone_id").collect()

@@ -21,7 +21,7 @@ def test_bronze_table_takes_each_position_once(spark, sf0001):
 
 def test_backfill_of_a_range_without_trips(spark, sf0001):
     base = work_dir(spark, "empty_backfill")
-    report = loads.backfill(spark, sf0001, datetime(1990, 1, 1, 0, 30), datetime(1990, 1, 1, 2, 30), f"{base}/staging", None, f"{base}/out")
+    report = loads.backfill(spark, sf0001, datetime(1990, 1, 1, 0, 30), datetime(1990, 1, 1, 2, 30), f"{base}/staging", f"{base}/out")
     assert [r.staged_rows for r in report.collect()] == [0, 0, 0]
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import latest_per_key
+from tidepool.operators.relational import latest_per_key, lead_in_key
 
 
 def change_key(key_field: str, op: str = "op", before: str = "before", after: str = "after") -> Column:
@@ -73,6 +73,21 @@ def state_to_rows(state: DataFrame, image_fields: Sequence[str]) -> DataFrame:
     return state.where(F.col("op") != "d").select(*[F.col(f"after.{f}").alias(f) for f in image_fields])
 
 
+def change_history(changes: DataFrame, key_field: str, image_fields: Sequence[str], position: str = "position") -> DataFrame:
+    """One row per version of every row: its image and when it was valid.
+
+    Every event but a delete opens a version, and the row's next event, deletes included, ends it; a row
+    inserted again after a delete has a gap.  Events count once per position, and their order is that of
+    positions, whatever order they arrive in.  Events without a key are left out.
+    """
+    events = changes.dropDuplicates([position]).select(change_key(key_field).alias(key_field), position, "op", "after", "source_ts",
+                                                       F.struct("source_ts", "op").alias("_event")).where(F.col(key_field).isNotNull())
+    ended = lead_in_key(events, key_field, [position], "_event", "_next").where("op <> 'd'")
+    images = [F.col(f"after.{f}").alias(f) for f in image_fields if f != key_field]
+    return ended.select(key_field, position, "op", *images, F.col("source_ts").alias("valid_from"),
+                        F.col("_next.source_ts").alias("valid_to"), F.col("_next.op").alias("ended_by"))
+
+
 def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Change events turning snapshot ``old`` into ``new``: ``c``, ``u`` or ``d`` per changed key.
 

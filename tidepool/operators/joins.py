@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import bounded_rows
+from tidepool.operators.relational import bounded_rows, range_buckets
 
 # Rows a dimension may hold and still be broadcast; a few hundred bytes a row keeps the
 # broadcast far below executor memory.
@@ -118,3 +118,37 @@ def current_row_join(fact: DataFrame, dim: DataFrame, key: str,
                      is_current: str = "is_current") -> DataFrame:
     """Attribute every fact to its key's current version, whatever its time."""
     return fact.join(dim.where(F.col(is_current)), key, "inner")
+
+
+def as_of_join(fact: DataFrame, versions: DataFrame, key: str, ts: str, valid_from: str,
+               values: Sequence[str], valid_to: str | None = None) -> DataFrame:
+    """Every fact once, with ``values`` of its key's newest version opened at or before ``ts``.
+
+    The values are null where the key is null or unknown, where ``ts`` precedes the first version,
+    and where the version found has ended (``valid_to`` at or before ``ts``).  Of versions opened at
+    the same time the greatest by ``values`` counts.
+
+    Facts and versions are laid out in one order of key and time and dealt into ranges; each range
+    carries its last version per key forward, also into the ranges after it.  A key that holds a
+    third of the facts so spreads over many tasks, and no fact is paired with more than one version.
+    """
+    packed = F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate([*values, *([valid_to] if valid_to else [])])])
+    opened = (versions.where(F.col(key).isNotNull())
+              .groupBy(F.col(key).alias("_key"), F.col(valid_from).alias("_at")).agg(F.max(packed).alias("_version")))
+    row = F.struct(*fact.columns)
+    facts = fact.select(F.col(key).alias("_key"), F.col(ts).alias("_at"), row.alias("_row"), F.xxhash64(row).alias("_tie"))
+    events = facts.withColumn("_kind", F.lit(1)).unionByName(opened.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    order = ["_at", "_kind", "_tie"]
+    dealt, _ = range_buckets(events, ["_key", *order])
+    part = F.struct("_bucket", "_key")
+    latest = F.max(F.when(F.col("_kind") == 0, F.struct("_at", "_version")))
+    before = Window.partitionBy("_part._key").orderBy("_part._bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.where("_key is not null").groupBy(part.alias("_part")).agg(latest.alias("_last"))
+               .select("_part", F.max("_last").over(before)["_version"].alias("_carried")).where("_carried is not null"))
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (dealt.withColumn("_part", part).withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+             .where("_kind = 1").join(carried, "_part", "left").withColumn("_version", F.coalesce("_version", "_carried")))
+    if valid_to:
+        ended = F.col("_at") >= F.col(f"_version.v{len(values)}")
+        found = found.withColumn("_version", F.when(~F.coalesce(ended, F.lit(False)), F.col("_version")))
+    return found.select("_row.*", *[F.col(f"_version.v{i}").alias(c) for i, c in enumerate(values)])

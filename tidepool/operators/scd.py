@@ -94,6 +94,12 @@ def scd1_overwrite(dim: DataFrame, changes: DataFrame, key: str, changed_at: str
     return joined.select(*out)
 
 
+def known_at(dim: DataFrame, moment: Column) -> DataFrame:
+    """The dimension as it stood at ``moment``: versions opened before it, later ends still open."""
+    ended = F.when(F.col("valid_to") < moment, F.col("valid_to"))
+    return dim.where(F.col("valid_from") < moment).withColumns({"valid_to": ended, "is_current": ended.isNull()})
+
+
 def version_checks(dim: DataFrame, key: str) -> DataFrame:
     """Per key: whether it has exactly one current row, one open end and no overlaps."""
     nxt = F.col("_next_from")

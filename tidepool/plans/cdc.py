@@ -58,6 +58,21 @@ def cdc_apply_silver(spark: SparkSession, root: str, target: str | None = None)
     return spark.read.parquet(f"{base}/silver")
 
 
+def trip_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that each trip of the operational table had, with its validity."""
+    return cdc.change_history(Tables(spark, root).trip_changes, "trip_id", IMAGE_FIELDS)
+
+
+TRIP_CHANGE_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT position, op, CASE WHEN op = 'd' THEN before.trip_id ELSE after.trip_id END AS k, after, source_ts
+           FROM trip_changes WHERE k IS NOT NULL),
+n AS (SELECT *, lead(source_ts) OVER w AS valid_to, lead(op) OVER w AS ended_by FROM e WINDOW w AS (PARTITION BY k ORDER BY position))
+SELECT k AS trip_id, position, op, after.pu_zone_id AS pu_zone_id, after.fare AS fare, after.status AS status,
+       after.updated_at AS updated_at, source_ts AS valid_from, valid_to, ended_by
+FROM n WHERE op <> 'd'
+"""
+
+
 CDC_APPLY_SILVER_SQL = """
 WITH e AS (SELECT DISTINCT position, op, CASE WHEN op = 'd' THEN before.trip_id ELSE after.trip_id END AS k, after
            FROM trip_changes WHERE k IS NOT NULL),

@@ -17,7 +17,7 @@ from tidepool.operators import incremental as I
 from tidepool.operators import relational as R
 from tidepool.session import checkpoint_dir, work_dir
 from tidepool.sources import sinks
-from tidepool.sources.tables import Tables
+from tidepool.sources.tables import Tables, read_if_there
 
 MONTH_START = "2024-01-01 00:00:00"
 MONTH_END = "2024-02-01 00:00:00"
@@ -181,15 +181,32 @@ def append_load(spark: SparkSession, staging: str, start: datetime, target: str,
     sinks.append(I.load_append(rows, loaded_at), target)
 
 
-def merge_load(spark: SparkSession, batch: DataFrame, target: str | None, loaded_at: datetime,
-               out: str) -> str:
-    """Merge staged rows into the keyed target, writing the result to ``out``; returns ``out``."""
-    current = spark.read.parquet(target) if target else None
-    merged = I.merge_upsert(current, batch.drop("interval_start"), "trip_id",
-                            ["pickup_ts", "pu_zone_id", "fare_amount"],
-                            {"loaded_at": F.to_timestamp_ntz(F.lit(str(loaded_at)))})
-    merged.write.parquet(out)
-    return out
+TARGET_SCHEMA = ("trip_id bigint, pickup_ts timestamp_ntz, pu_zone_id int, fare_amount decimal(10,2), "
+                 "loaded_at timestamp_ntz, pickup_date date")
+
+
+def merge_load(spark: SparkSession, batch: DataFrame, target: str, loaded_at: datetime) -> None:
+    """Merge staged rows into the keyed target, which is partitioned by pickup date.
+
+    Only the dates of the staged rows, and those their trips stood under before, are read whole and
+    rewritten; the files of all other dates stay.  Merging the same rows again changes nothing.
+    """
+    rows = batch.drop("interval_start").withColumn("pickup_date", F.to_date("pickup_ts"))
+    merge = lambda old: I.merge_upsert(old, rows, "trip_id", ["pickup_ts", "pu_zone_id", "fare_amount", "pickup_date"],
+                                       {"loaded_at": F.to_timestamp_ntz(F.lit(str(loaded_at)))})
+    current = read_if_there(spark, target, TARGET_SCHEMA)
+    if current is None:
+        sinks.write_partitioned(merge(None), target, ["pickup_date"])
+        return
+    stood = current.join(rows.select("trip_id"), "trip_id", "left_semi").select("pickup_date")
+    dates = [r.pickup_date for r in rows.select("pickup_date").union(stood).distinct().collect()]
+    if dates:
+        sinks.rewrite_partitions(current, target, "pickup_date", dates, merge)
+
+
+def merged_trips(spark: SparkSession, target: str) -> DataFrame:
+    """The keyed target's rows."""
+    return spark.read.schema(TARGET_SCHEMA).parquet(target).drop("pickup_date")
 
 
 LOAD_TIMES = (datetime(2024, 2, 1, 0), datetime(2024, 2, 1, 1), datetime(2024, 2, 1, 2))
@@ -218,11 +235,9 @@ def hourly_merge_load(spark: SparkSession, root: str) -> DataFrame:
     """Merge the staged hour twice into an empty keyed target: the second merge changes nothing."""
     base = work_dir(spark, "merge")
     extract_interval(spark, root, f"{base}/staging", *HOUR)
-    target = None
-    for i, loaded_at in enumerate(LOAD_TIMES[:2]):
-        target = merge_load(spark, read_staging(spark, f"{base}/staging", HOUR[0]), target, loaded_at,
-                            f"{base}/target_v{i + 1}")
-    return spark.read.parquet(target)
+    for loaded_at in LOAD_TIMES[:2]:
+        merge_load(spark, read_staging(spark, f"{base}/staging", HOUR[0]), f"{base}/target", loaded_at)
+    return merged_trips(spark, f"{base}/target")
 
 
 HOURLY_MERGE_LOAD_SQL = """
@@ -240,14 +255,11 @@ def trips_hourly_run(spark: SparkSession, root: str) -> DataFrame:
     runs = [(HOUR, LOAD_TIMES[0]), (HOUR, LOAD_TIMES[1]),
             ((HOUR[1], HOUR[1] + timedelta(hours=1)), LOAD_TIMES[2])]
     report = []
-    merged = None
     for n, ((start, end), loaded_at) in enumerate(runs, start=1):
         staged = extract_interval(spark, root, f"{base}/staging", start, end)
         append_load(spark, f"{base}/staging", start, f"{base}/append", loaded_at)
-        merged = merge_load(spark, read_staging(spark, f"{base}/staging", start), merged, loaded_at,
-                            f"{base}/merge_v{n}")
-        target = spark.read.parquet(merged)
-        counts = target.agg(F.count(F.lit(1)).alias("rows"),
+        merge_load(spark, read_staging(spark, f"{base}/staging", start), f"{base}/merge", loaded_at)
+        counts = merged_trips(spark, f"{base}/merge").agg(F.count(F.lit(1)).alias("rows"),
                             F.count_distinct("trip_id").alias("keys")).first()
         append_rows = spark.read.parquet(f"{base}/append").count()
         report.append((n, start, staged, append_rows, counts["rows"],
@@ -257,11 +269,12 @@ def trips_hourly_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, root: str, first: datetime, last: datetime, staging: str,
-             target: str | None, out: str, loaded_at: datetime | None = None) -> DataFrame:
+             target: str, loaded_at: datetime | None = None) -> DataFrame:
     """Stage and merge every hourly interval from ``first`` to ``last`` (inclusive) in one job.
 
     All intervals are staged by one pass over the source (rows tagged with their hour),
-    written with one partition per interval, and merged into the target in one join.
+    written with one partition per interval, and merged into the target in one join, which rewrites
+    the dates of these intervals only.
     New rows are stamped ``loaded_at``, by default the first interval's start.  Returns one row
     per interval start with its staged count, empty intervals included.
     """
@@ -285,7 +298,7 @@ def backfill(spark: SparkSession, root: str, first: datetime, last: datetime, st
         if row.interval_id not in fresh:
             sinks.replace_partition(tagged.limit(0), staging, "interval_id", row.interval_id)
     landed = spark.read.schema(schema).parquet(staging).join(F.broadcast(ids.select("interval_id")), "interval_id", "left_semi")
-    merge_load(spark, landed.select(*STAGING_COLUMNS), target, loaded_at or first, out)
+    merge_load(spark, landed.select(*STAGING_COLUMNS), target, loaded_at or first)
     counts = landed.groupBy("interval_id").agg(F.count(F.lit(1)).alias("staged_rows"))
     report = (ids.join(F.broadcast(counts), "interval_id", "left")
               .select("interval_start", F.coalesce("staged_rows", F.lit(0)).alias("staged_rows")))
@@ -299,8 +312,8 @@ def backfill_hours(spark: SparkSession, root: str, first: datetime = datetime(20
                    last: datetime = datetime(2024, 1, 17, 23)) -> DataFrame:
     """Backfill 72 hourly intervals twice; the second run leaves target and counts unchanged."""
     base = work_dir(spark, "backfill")
-    backfill(spark, root, first, last, f"{base}/staging", None, f"{base}/target_v1")
-    report = backfill(spark, root, first, last, f"{base}/staging", f"{base}/target_v1", f"{base}/target_v2")
+    backfill(spark, root, first, last, f"{base}/staging", f"{base}/target")
+    report = backfill(spark, root, first, last, f"{base}/staging", f"{base}/target")
     report.write.parquet(f"{base}/report")
     return spark.read.parquet(f"{base}/report")
 

@@ -7,13 +7,23 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 NULL_MARKER = "\\N"
 
 
 def scan_csv_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A lookup file read by header name and typed by a declared schema (no inference)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """A lookup file read by header name, in whatever order its columns stand, and typed by ``schema``.
+
+    Columns that the schema doesn't name are left out; one that the file lacks is an error.  A value that
+    can't be read as its type is null, and a doubled quote inside a quoted field is a quote.
+    """
+    named = spark.read.option("header", True).option("escape", '"').csv(path)
+    fields = StructType.fromDDL(schema).fields
+    missing = [f.name for f in fields if f.name not in named.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return named.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def scan_csv_positional(spark: SparkSession, path: str, columns: Mapping[int, str],

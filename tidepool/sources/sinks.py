@@ -9,11 +9,13 @@ content is empty.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import work_dir
+
 # Target Parquet row-group size for clustered layouts; smaller groups skip more finely.
 DEFAULT_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
@@ -57,6 +59,24 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object) -> N
     df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def rewrite_partitions(table: DataFrame, path: str, by: str, values: Sequence[object],
+                       change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the rows of some partitions by what ``change`` makes of them; all other files stay.
+
+    ``table`` is the table at ``path``.  The new rows are written aside first, since the old ones are read until then.  A partition that has no
+    rows left is emptied.  ``values`` are those of column ``by``, none of them null; rows may move to other
+    partitions only if these are among ``values``.
+    """
+    spark = table.sparkSession
+    aside = work_dir(spark, "rewrite")
+    change(table.where(F.col(by).isin(list(values)))).select(*table.columns).write.parquet(aside)
+    fresh = spark.read.schema(table.schema).parquet(aside)
+    overwrite_partitions(fresh, path, [by])
+    held = {row[0] for row in fresh.select(by).distinct().collect()}
+    for value in table.where(F.col(by).isin([v for v in values if v not in held])).select(by).distinct().collect():
+        replace_partition(table.limit(0), path, by, value[0])
+
+
 def append(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Blind append."""
     writer = df.write.mode("append")
