@@ -102,21 +102,27 @@ def test_pagerank_matches_python(spark, sf001):
     assert {r.iata for r in cmp} >= set(want)
 
 
-def test_communities_raise_modularity(spark, sf001):
+def test_cliques_in_a_ring_merge_as_wholes(spark):
+    """Thirty cliques in a ring: moves of single vertices stop at the cliques, but pairs of cliques score higher."""
     from tidepool.operators import graph as G
-    g = P.load_air_graph(spark, sf001)
-    comm, q = G.louvain_local_moves(g.airports, g.edges, rounds=6)
-    assert q > 0.0
-    assert comm.count() == g.airports.count()
-    rows = P.airport_communities(spark, sf001).collect()
-    assert rows and all(0 < r.top_country_share <= 1 for r in rows)
+    links = [(f"{c}-{i}", f"{c}-{j}") for c in range(30) for i in range(5) for j in range(i)]
+    links += [(f"{c}-0", f"{(c + 1) % 30}-1") for c in range(30)]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    verts = spark.createDataFrame([(v,) for v in {v for link in links for v in link} | {"alone"}], "iata string")
+    _, settled = G.louvain_local_moves(verts, edges)
+    comm, q = G.louvain(verts, edges)
+    of = {r.v: r.c for r in comm.collect()}
+    assert len(of) == 151 and all(len({of[f"{c}-{i}"] for i in range(5)}) == 1 for c in range(30))
+    assert len(set(of.values())) < 31 and q > 0.876 and q >= settled
 
 
 def test_communities_are_settled_and_whole(spark, sf001):
     from tidepool.operators import graph as G
     verts, edges = _graph(sf001)
     g = P.load_air_graph(spark, sf001)
-    comm, _ = G.louvain_local_moves(g.airports, g.edges)
+    _, settled = G.louvain_local_moves(g.airports, g.edges)
+    comm, q = G.louvain(g.airports, g.edges)
+    assert 0 < settled <= q
     of = {r.v: r.c for r in comm.collect()}
     links, degree, total = defaultdict(lambda: defaultdict(int)), defaultdict(int), defaultdict(int)
     for a, b, _, _ in edges:
@@ -129,4 +135,5 @@ def test_communities_are_settled_and_whole(spark, sf001):
         gain = lambda c: links[v][c] * two_m - degree[v] * (total[c] - (degree[v] if c == of[v] else 0))
         assert gain(of[v]) >= max(0, *map(gain, list(links[v])))
     rows = P.airport_communities(spark, sf001).collect()
+    assert all(0 < r.top_country_share <= 1 for r in rows)
     assert sum(r.airports for r in rows) == len(verts) == len(of)

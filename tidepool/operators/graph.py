@@ -15,7 +15,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import checkpoint_dir
+from tidepool.session import checkpoint_dir, work_dir
 
 
 # Rounds of an iterative job between two checkpoints.
@@ -28,6 +28,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialise a round's state as a table of its own.
+
+    A checkpoint keeps the size estimate of the plan behind it, which the joins of each round multiply;
+    over many rounds that estimate fills the driver's memory.  A table is as large as its files.
+    """
+    path = work_dir(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_codes(rows: DataFrame, code: str, length: int, order_by: str, columns: list[str]) -> DataFrame:
     """One vertex per valid code (exactly ``length`` characters, not the ``\\N`` marker); the
     row with the greatest ``order_by`` wins."""
@@ -189,57 +200,48 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def modularity(adj: DataFrame, comm: DataFrame) -> float:
-    """Newman modularity of a partition of the symmetric adjacency."""
-    two_m = adj.agg(F.sum("w")).first()[0] or 0.0
-    if two_m == 0:
-        return 0.0
-    cu = comm.select(F.col("v").alias("u"), F.col("c").alias("cu"))
-    inside = (adj.join(cu, "u").join(comm.select("v", F.col("c").alias("cv")), "v")
-              .where(F.col("cu") == F.col("cv")).agg(F.sum("w")).first()[0] or 0.0)
-    deg = adj.groupBy("u").agg(F.sum("w").alias("k"))
-    tot = deg.join(cu, "u").groupBy("cu").agg(F.sum("k").alias("t"))
-    sq = tot.agg(F.sum(F.col("t") * F.col("t"))).first()[0] or 0.0
-    return inside / two_m - sq / (two_m * two_m)
-
-
-def _raising_moves(adj: DataFrame, deg: DataFrame, comm: DataFrame, two_m: int, rnd: int) -> DataFrame:
+    """Newman modularity of a partition ``(v, c)`` of the symmetric adjacency, loops included."""
+    of = comm.select(F.col("v").alias("u"), F.col("c").alias("cu"))
+    links = adj.join(of, "u").join(comm.select("v", F.col("c").alias("cv")), "v")
+    per = links.groupBy("cu").agg(F.sum("w").cast("double").alias("t"), F.sum(F.when(F.col("cu") == F.col("cv"), F.col("w"))).alias("inside"))
+    all_w, inside, squares = per.agg(F.sum("t"), F.sum("inside"), F.sum(F.col("t") * F.col("t"))).first()
+    return (inside or 0) / all_w - squares / all_w ** 2 if all_w else 0.0
+
+
+def _raising_moves(adj: DataFrame, deg: DataFrame, comm: DataFrame, two_m: int) -> DataFrame:
     """Each vertex's best move, ``(v, new_c, more)``, if it alone would raise modularity.
 
     A vertex can join a neighbour's community or leave for one of its own.  ``more`` is the
     rise times a constant; whole numbers keep it exact.
     """
     own = comm.join(deg.withColumnRenamed("u", "v"), "v")
-    links = (adj.join(comm.select(F.col("v").alias("u"), F.col("c").alias("cn")), "u").select("v", "cn", "w")
+    links = (adj.where("u <> v").join(comm.select(F.col("v").alias("u"), F.col("c").alias("cn")), "u").select("v", "cn", "w")
              .unionByName(own.select("v", F.col("c").alias("cn"), F.lit(0).cast("long").alias("w")))
              .groupBy("v", "cn").agg(F.sum("w").alias("k_in")))
     tot = own.groupBy(F.col("c").alias("cn")).agg(F.sum("k").alias("tot"))
     stays = F.col("cn") == F.col("c")
     gain = F.col("k_in") * two_m - F.col("k") * (F.col("tot") - F.when(stays, F.col("k")).otherwise(0))
     best = (links.join(tot, "cn").join(own, "v").withColumn("gain", gain).groupBy("v")
-            .agg(F.max(F.struct("gain", "cn")).alias("b"), F.max(F.when(stays, F.col("gain"))).alias("stay")))
-    alone = F.concat_ws(":", "v", F.lit(rnd))
+            .agg(F.max(F.struct("gain", "cn")).alias("b"), F.max(F.when(stays, F.struct("gain", "c"))).alias("stay")))
+    alone = F.md5(F.concat_ws(":", "v", "stay.c"))
     return best.select("v", F.when(F.col("b.gain") >= 0, F.col("b.cn")).otherwise(alone).alias("new_c"),
-                       (F.greatest("b.gain", F.lit(0)) - F.col("stay")).alias("more")).where("more > 0")
+                       (F.greatest("b.gain", F.lit(0)) - F.col("stay.gain")).alias("more")).where("more > 0")
 
 
-def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int | None = None,
-                        seed: int = 11) -> tuple[DataFrame, float]:
-    """Modularity communities by the local-moving phase of Louvain (Blondel et al., 2008).
+def _move_until_settled(adj: DataFrame, comm: DataFrame, rounds: int | None = None) -> tuple[DataFrame, float, bool]:
+    """Move vertices between the communities of ``comm`` while that raises modularity.
 
-    Each round a hashed half of the vertices that would raise modularity move at once.  If
-    their moves together don't raise it, a smaller share is tried, down to the single best
-    move, which always does.  Ends when no move is left, or after ``rounds`` if given.
-    Returns ``(v, c)`` and the final modularity.
+    Each round the vertices whose best move leads to a lesser community id move at once, in the next
+    round those it leads to a greater one, so that two never swap places.  If their moves together
+    don't raise modularity, a smaller hashed share is tried, down to the single best move, which
+    always does.  Returns the communities, their modularity and whether any vertex moved.
     """
-    adj = _cut(_undirected(edges))
-    two_m = adj.agg(F.sum("w")).first()[0] or 0
-    deg = _cut(adj.groupBy("u").agg(F.sum("w").alias("k")))
-    comm = _cut(vertices.select(F.col("iata").alias("v")).withColumn("c", F.col("v")))
-    best_q = modularity(adj, comm)
-    moves, share = None, 2
-    for rnd in itertools.count() if rounds is None else range(rounds):
+    deg = _stored(adj.groupBy("u").agg(F.sum("w").alias("k")))
+    two_m = deg.agg(F.sum("k")).first()[0] or 0
+    best_q, moves, share, moved, down = modularity(adj, comm), None, 1, False, True
+    for _ in itertools.count() if rounds is None else range(rounds):
         if moves is None:
-            moves = _cut(_raising_moves(adj, deg, comm, two_m, rnd))
+            moves = _stored(_raising_moves(adj, deg, comm, two_m))
             left = moves.count()
         if not left:
             break
@@ -247,11 +249,48 @@ def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int | Non
         if single:
             movers = moves.orderBy(F.desc("more"), "v").limit(1)
         else:
-            movers = moves.where(F.pmod(F.xxhash64("v", F.lit(seed + rnd)), F.lit(share)) == 0)
-        proposal = _cut(comm.join(movers, "v", "left").select("v", F.coalesce("new_c", "c").alias("c")))
+            movers = moves.where(F.pmod(F.xxhash64("v", "new_c", "more"), F.lit(share)) == 0)
+        leads = F.lit(True) if single else F.col("new_c") < F.col("c") if down else F.col("new_c") > F.col("c")
+        proposal = _stored(comm.join(movers, "v", "left").select("v", F.when(leads & F.col("new_c").isNotNull(), F.col("new_c")).otherwise(F.col("c")).alias("c")))
         q = modularity(adj, proposal)
         if single or q > best_q:
-            comm, best_q, moves, share = proposal, q, None, max(2, share // 2)
-        else:
+            comm, best_q, moves, share, moved = proposal, q, None, max(1, share // 2), True
+        elif not down:
             share *= 2
-    return comm, best_q
+        down = not down
+    return comm, best_q, moved
+
+
+def _own_communities(vertices: DataFrame) -> DataFrame:
+    return vertices.select(F.col("iata").alias("v")).withColumn("c", F.col("v"))
+
+
+def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int | None = None) -> tuple[DataFrame, float]:
+    """Modularity communities by the local-moving phase of Louvain (Blondel et al., 2008).
+
+    Ends when no vertex's move is left that raises modularity, or after ``rounds`` if given.
+    Returns ``(v, c)`` and the final modularity.
+    """
+    return _move_until_settled(_stored(_undirected(edges)), _stored(_own_communities(vertices)), rounds)[:2]
+
+
+def contract(adj: DataFrame, comm: DataFrame) -> DataFrame:
+    """The adjacency between communities: links within one become its loop, so all degrees add up."""
+    of = comm.select(F.col("v").alias("u"), F.col("c").alias("cu"))
+    return (adj.join(of, "u").join(comm.select("v", F.col("c").alias("cv")), "v")
+            .groupBy(F.col("cu").alias("u"), F.col("cv").alias("v")).agg(F.sum("w").alias("w")))
+
+
+def louvain(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, float]:
+    """Communities by Louvain's two phases in turn: ``(v, c)`` and the final modularity.
+
+    Vertices move until none raises modularity.  Each community then becomes one weighted vertex, and these
+    move in the same way, so that whole communities merge.  Both repeat until neither changes anything.
+    """
+    adj, comm = _stored(_undirected(edges)), _stored(_own_communities(vertices))
+    while True:
+        comm, q, _ = _move_until_settled(adj, comm)
+        merged, _, moved = _move_until_settled(_stored(contract(adj, comm)), comm.select(F.col("c").alias("v"), "c").distinct())
+        if not moved:
+            return comm, q
+        comm = _stored(comm.join(merged.toDF("c", "whole"), "c").select("v", F.col("whole").alias("c")))

@@ -279,7 +279,7 @@ def airport_communities(spark: SparkSession, root: str) -> DataFrame:
     size, number of countries, most common country and that country's share.  Airports that no
     community gains from are communities of one."""
     g = load_air_graph(spark, root)
-    comm, q = G.louvain_local_moves(g.airports, g.edges)
+    comm, q = G.louvain(g.airports, g.edges)
     members = comm.join(g.airports.select(F.col("iata").alias("v"), "country"), "v")
     named = members.groupBy("c").agg(F.min("v").alias("community"))
     per_country = members.groupBy("c", "country").agg(F.count(F.lit(1)).alias("n"))
