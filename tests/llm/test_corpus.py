@@ -155,6 +155,29 @@ def test_repeated_urls_count_once_in_training(spark):
     assert blocked == {url: "casino" in url for url in urls}
 
 
+def test_verdicts_on_sites_without_labels(spark):
+    """Made-up sites, a third of them unwanted: those hidden from training are told by the look of their URLs."""
+    pick, urls = random.Random(2), []
+    for site in range(90):
+        bad = site % 3 == 0
+        for page in range(12):
+            tail = f"{pick.randrange(10 ** 9)}/{pick.randrange(10 ** 6)}?ref={pick.randrange(99999)}&go=1" if bad and page % 6 else f"news/item-{page}"
+            urls.append((f"http://{'casino' if bad else 'garden'}{site}.example.org/{tail}", site, int(bad)))
+    pages = spark.createDataFrame(urls, "url string, site_number int, truth int").withColumns({
+        "host": F.split_part("url", F.lit("/"), F.lit(3)), "path": F.regexp_extract("url", r"org([^?]*)", 1),
+        "label": F.when(F.col("site_number") % 5 != 0, F.col("truth"))})
+    hidden = url_filter.blocked_probability(pages).where("label is null").collect()
+    right = sum((r.blocked >= 0.5) == bool(r.truth) for r in hidden)
+    always_allowed = sum(not r.truth for r in hidden)
+    assert len(hidden) == 216 and right > always_allowed + 30
+
+
+def test_own_site_stays_out_of_its_suffix_share(spark):
+    urls = [("http://a.org/", "a.org", 1)] * 50 + [("http://b.net/", "b.net", 0)] * 50 + [("http://c.com/", "c.com", None)]
+    shares = url_filter._add_suffix_share(url_filter.add_lexical_features(spark.createDataFrame(urls, "url string, host string, label int").withColumn("path", F.lit("/"))), 0.5)
+    assert {r.suffix_blocked for r in shares.collect()} == {0.5} and shares.count() == 101
+
+
 def test_ranking_on_held_out_labels(spark, sf001, docs):
     texts, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     ranked = preference_ranking.document_ranking(spark, sf001)
@@ -163,5 +186,6 @@ def test_ranking_on_held_out_labels(spark, sf001, docs):
     assert np.mean([[a > b for b in bad] for a in good]) > 0.95
     assert np.mean([p == q for _, p, q in known]) > 0.9
     assert ranked.count() == texts.count()
+    assert preference_ranking.rank_documents(docs.limit(0), labels).count() == 0
     unlabelled = preference_ranking.rank_documents(docs, labels.limit(0)).collect()
     assert all(r.predicted == 1 for r in unlabelled) and len(unlabelled) == docs.count()

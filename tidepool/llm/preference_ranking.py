@@ -2,8 +2,8 @@
 
 A good document is preferred to a bad one with a probability that depends on the difference of
 their scores.  Scores are linear in a few features of the text, so the weights come from a logistic
-regression on feature differences of preference pairs.  The documents under the score quantile
-that matches the share of bad labels are rejected.
+regression on feature differences of preference pairs.  Of all documents, those under the score
+quantile that matches the share of bad labels are rejected.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tidepool.llm.quality_rules import STOP_WORDS, SYMBOLS
 TRAINING_DOCUMENTS = 10_000
 PAIRS = 8
 ACCEPTED = 0.7
+# The quantile over all documents is off by at most one in this many.
+QUANTILE_ACCURACY = 100_000
 
 
 def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -45,19 +47,14 @@ def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class Ranking:
-    """Feature weights, the raw score below which documents are rejected, and the scores' spread."""
+    """Feature weights, and the share of bad ones among the labelled documents."""
 
     weights: tuple[float, ...]
-    cut: float
-    spread: float
+    bad_share: float
 
     def raw(self, x: Column) -> Column:
         return sum((x[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
 
-    def score(self, x: Column) -> Column:
-        """Score between 0 and 1 that is ACCEPTED at the cut."""
-        return 1 / (1 + F.exp((self.cut - self.raw(x)) / self.spread - math.log(ACCEPTED / (1 - ACCEPTED))))
-
 
 def learn_ranking(labelled: DataFrame, pairs: int = PAIRS) -> Ranking:
     """Learn from ``labelled`` (x, label 0 or 1), a sample that a single task can hold.
@@ -71,31 +68,32 @@ def learn_ranking(labelled: DataFrame, pairs: int = PAIRS) -> Ranking:
     n_good, n_bad = good.count(), bad.count()
     width = len((labelled.first() or {"x": []})["x"])
     if not n_good or not n_bad:
-        return Ranking((0.0,) * width, 0.0, 1.0)
+        return Ranking((0.0,) * width, 0.0)
     met = bad.select(F.col("x").alias("worse"), F.explode(F.sequence(F.lit(0), F.lit(pairs - 1))).alias("k"), "turn").select("worse", ((F.col("turn") * pairs + F.col("k")) % n_good).alias("meets"), "k")
     differences = met.join(good, F.col("meets") == F.col("turn")).select(
         F.zip_with("x", "worse", lambda a, b: a - b).alias("gain"), (F.col("k") % 2).cast("double").alias("label"))
     signed = differences.select("label", *(F.when(F.col("label") == 1, F.col("gain")[i]).otherwise(-F.col("gain")[i]).alias(f"d{i}") for i in range(width)))
     rows = VectorAssembler(inputCols=[f"d{i}" for i in range(width)], outputCol="features").transform(signed)
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(rows.select("features", "label"))
-    rough = Ranking(tuple(float(w) for w in fitted.coefficients), 0.0, 1.0)
-    raw = rough.raw(F.col("x"))
-    cut, spread = numbered.agg(F.percentile(raw, F.lit(n_bad / (n_good + n_bad))), F.stddev_pop(raw)).first()
-    return Ranking(rough.weights, cut, spread or 1.0)
+    return Ranking(tuple(float(w) for w in fitted.coefficients), n_bad / (n_good + n_bad))
 
 
 def rank_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "quality", rows: int = TRAINING_DOCUMENTS) -> DataFrame:
     """A ``score`` (0 to 1) and ``predicted`` (1 if accepted) for each document, from its text only.
 
-    Learns from up to ``rows`` of ``labels``; null labels don't count.  Null and empty texts are scored
+    The weights are learnt from up to ``rows`` of ``labels``; the cut is taken over all documents, and
+    scores ACCEPTED.  Null labels don't count.  Null and empty texts are scored
     like any other.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("known"), F.col(label_col).alias("label")).distinct()
     sample = known.orderBy(F.xxhash64("known"), "label").limit(rows)
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     ranking = learn_ranking(features(texts.join(F.broadcast(sample), F.col(id_col) == F.col("known"))).select("x", "label"))
-    return features(texts).select(id_col, ranking.score(F.col("x")).alias("score")).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
+    raw = features(texts).select(id_col, ranking.raw(F.col("x")).alias("raw")).checkpoint()
+    cut, spread = raw.agg(F.percentile_approx("raw", F.lit(ranking.bad_share), F.lit(QUANTILE_ACCURACY)), F.stddev_pop("raw")).first()
+    score = 1 / (1 + F.exp(((cut or 0.0) - F.col("raw")) / (spread or 1.0) - math.log(ACCEPTED / (1 - ACCEPTED))))
+    return raw.select(id_col, score.alias("score")).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -37,11 +37,12 @@ RULES = (
 )
 # Words in host names of adult, gambling and spam sites, which label URLs to learn from.
 UNWANTED = ("ads", "adult", "bets", "casino", "gambling", "loans", "lottery", "pills", "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
-FEATURES = ("length", "depth", "digit_share", "entropy", "parameters", "suffix_blocked", "site_blocked")
+FEATURES = ("length", "depth", "digit_share", "entropy", "parameters", "suffix_blocked")
 # Labelled URLs that the trees learn from; suffix statistics use all of them.
 TRAINING_ROWS = 10_000
 # Strength of the average block share in a suffix's own.
 PRIOR_ROWS = 10
+FOLDS = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -74,26 +75,30 @@ def add_lexical_features(urls: DataFrame) -> DataFrame:
         "suffix": suffix, "site": F.substring_index("host", ".", -3)})
 
 
-def _blocked_share(labelled: DataFrame, key: str, average: float) -> DataFrame:
-    """For each value of ``key`` the share of labelled URLs that are blocked, drawn to the average."""
-    share = (F.sum("label") + PRIOR_ROWS * average) / (F.count("*") + PRIOR_ROWS)
-    return labelled.groupBy(F.col(key).alias(f"{key}_of")).agg(share.alias(f"{key}_blocked"))
+def _add_suffix_share(urls: DataFrame, average: float) -> DataFrame:
+    """Add ``suffix_blocked``, the blocked share of labelled URLs with the same suffix on other sites.
+
+    Sites are dealt into FOLDS, and each URL takes the share of the folds that its site isn't in.  All URLs of a
+    fold so have the same share, and none gives its own label away.  Few URLs draw the share to the average.
+    """
+    fold = F.pmod(F.xxhash64("site"), F.lit(FOLDS))
+    elsewhere = lambda value: F.array(*(F.sum(F.when(fold != k, value).otherwise(0)) for k in range(FOLDS)))
+    suffixes = urls.where("label is not null").groupBy(F.col("suffix").alias("_suffix")).agg(elsewhere(F.col("label")).alias("_bad"), elsewhere(F.lit(1)).alias("_all"))
+    of = lambda name: F.coalesce(F.get(name, fold.cast("int")), F.lit(0))
+    share = (of("_bad") + PRIOR_ROWS * average) / (of("_all") + PRIOR_ROWS)
+    return urls.join(suffixes, F.col("suffix") == F.col("_suffix"), "left").select(*urls.columns, share.alias("suffix_blocked"))
 
 
 def blocked_probability(urls: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """``urls`` with ``blocked``, the probability that a URL is to be blocked.
 
     ``urls`` has ``url``, ``host``, ``path`` and ``label`` (1 blocked, 0 allowed, null unknown).  The
-    trees learn from up to ``rows`` distinct labelled URLs.  Without both labels, the probability is
-    the share of blocked URLs among the labelled, 0 if there are none.
+    trees learn from up to ``rows`` distinct labelled URLs, and see neither their labels nor their hosts' words.
+    Without both labels, the probability is the share of blocked URLs among the labelled, 0 if there are none.
     """
-    featured = add_lexical_features(urls)
-    labelled = featured.where("label is not null")
-    average = labelled.agg(F.avg("label")).first()[0] or 0.0
-    for key in ("suffix", "site"):
-        shares = _blocked_share(labelled, key, average)
-        featured = (featured.join(shares, F.col(key) == F.col(f"{key}_of"), "left").drop(f"{key}_of")
-                    .withColumn(f"{key}_blocked", F.coalesce(f"{key}_blocked", F.lit(average))))
+    featured = add_lexical_features(urls).checkpoint()
+    average = featured.agg(F.avg("label")).first()[0] or 0.0
+    featured = _add_suffix_share(featured, average)
     if not 0 < average < 1:
         return featured.withColumn("blocked", F.lit(average))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
