@@ -48,3 +48,20 @@ def test_late_events_exist_and_corrections_only_grow(spark, sf001):
     corr = {(r.window_start, r.city): r.trips
             for r in P.closed_window_totals(spark, sf001, allowed_lateness_minutes=10).collect()}
     assert all(corr[k] >= v for k, v in base.items())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_gaps_between_stream_and_recount_are_explained(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    totals = P.closed_window_totals(spark, root)
+    rows = P.reconcile_stream(spark, root, totals).collect()
+    assert_same_rows([tuple(r) for r in rows], duck(root, P.STREAM_BATCH_RECONCILE_SQL))
+    assert all(r.stream_trips + r.late_trips + r.open_trips == r.batch_trips + r.repeated_trips for r in rows)
+    assert sum(r.late_trips for r in rows) > 0 and sum(r.repeated_trips for r in rows) > 0
+
+
+def test_a_window_that_the_stream_lost_breaks_the_sum(spark, sf0001):
+    totals = P.closed_window_totals(spark, sf0001)
+    lost = totals.orderBy("window_start", "city").limit(1)
+    rows = P.reconcile_stream(spark, sf0001, totals.join(lost, ["window_start", "city"], "left_anti")).collect()
+    assert sum(r.stream_trips + r.late_trips + r.open_trips != r.batch_trips + r.repeated_trips for r in rows) == 1

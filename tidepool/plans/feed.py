@@ -178,6 +178,34 @@ def closed_window_totals(spark: SparkSession, root: str, allowed_lateness_minute
             .agg(F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("trips")))
 
 
+def reconcile_stream(spark: SparkSession, root: str, totals: DataFrame) -> DataFrame:
+    """A stream's city totals against a recount of its feed, per event date, each gap explained.
+
+    ``totals`` is what the one-minute windows emitted.  The recount takes repeated sends (equal key and value)
+    once.  Records that the stream lacks were late or are in windows still open; those it has in excess are
+    repeated sends: ``stream_trips + late_trips + open_trips = batch_trips + repeated_trips``.  A row that breaks
+    this sum points at windows the stream lost or emitted twice.
+    """
+    # The value itself tells repeated sends apart; decoding drops it, so it goes along under another name.
+    valid, _ = L.decode_events(Tables(spark, root).trip_feed.withColumn("sent", F.col("msg_value")))
+    marked = _windowed(L.arrival_watermark(valid, ARRIVAL_ORDER, "event_ts", WATERMARK_DELAY_SECONDS))
+    final = marked.agg(F.max("event_ts") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(WATERMARK_DELAY_SECONDS))).scalar()
+    late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
+    day = F.to_date("event_ts").alias("event_date")
+    sends = marked.groupBy(day, "city", "msg_key", "sent").agg(
+        F.first("fare").alias("fare"), F.count(F.lit(1)).alias("sends"), F.count_if(late).alias("late"),
+        F.count_if(~late & (F.col("window_end") > final)).alias("open"))
+    batch = sends.groupBy("event_date", "city").agg(
+        F.count(F.lit(1)).alias("batch_trips"), F.sum("fare").alias("batch_fare"), F.sum("late").alias("late_trips"),
+        F.sum("open").alias("open_trips"), F.sum(F.col("sends") - 1).alias("repeated_trips"))
+    stream = totals.groupBy(F.to_date("window_start").alias("stream_date"), F.col("city").alias("stream_city")).agg(
+        F.sum("trips").alias("stream_trips"), F.sum("total_fare").alias("stream_fare"))
+    both = batch.join(stream, (F.col("event_date") == F.col("stream_date")) & F.col("city").eqNullSafe(F.col("stream_city")), "full_outer")
+    counts = ("batch_trips", "batch_fare", "stream_trips", "stream_fare", "late_trips", "open_trips", "repeated_trips")
+    return both.select(F.coalesce("event_date", "stream_date").alias("event_date"), F.coalesce("city", "stream_city").alias("city"),
+                       *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 _VALID_WITH_ARRIVAL = DECODE_KEYED_EVENTS_SQL.replace("SELECT topic_partition,", "SELECT log_time, topic_partition,")
 
 WINDOW_COMPLETENESS_SQL = f"""
@@ -217,3 +245,21 @@ GROUP BY window_start, window_end, city
 
 CITY_FARE_WINDOWS_SQL = _closed_totals_sql(0)
 WINDOW_CORRECTIONS_SQL = _closed_totals_sql(10)
+
+STREAM_BATCH_RECONCILE_SQL = _MARKED_SQL.replace(
+    "SELECT log_time, topic_partition,", "SELECT log_time, msg_value, topic_partition,", 1) + """,
+flags AS (SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date, city, fare, coalesce(window_end <= watermark, false) AS late,
+            window_end > (SELECT max(event_ts) - INTERVAL 5 SECOND FROM v) AS still_open,
+            row_number() OVER (PARTITION BY msg_key, msg_value) AS nth FROM mk)
+SELECT event_date, city, count(*) FILTER (nth = 1) AS batch_trips, coalesce(sum(fare) FILTER (nth = 1), 0) AS batch_fare,
+       count(*) FILTER (NOT late AND NOT still_open) AS stream_trips, coalesce(sum(fare) FILTER (NOT late AND NOT still_open), 0) AS stream_fare,
+       count(*) FILTER (late) AS late_trips, count(*) FILTER (NOT late AND still_open) AS open_trips,
+       count(*) FILTER (nth > 1) AS repeated_trips
+FROM flags GROUP BY event_date, city
+"""
+
+FEED_TO_LAKE_SQL = f"""
+WITH v AS ({DECODE_KEYED_EVENTS_SQL.replace("SELECT topic_partition,", "SELECT log_time, msg_value, topic_partition,")})
+SELECT topic_partition, log_offset, msg_key, city, fare, event_ts, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date FROM v
+QUALIFY row_number() OVER (PARTITION BY msg_key, msg_value ORDER BY log_time, topic_partition, log_offset) = 1
+"""

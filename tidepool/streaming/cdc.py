@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import cdc
 from tidepool.operators.relational import latest_per_key
+from tidepool.sources.tables import read_if_there
 
 
 class ApplyState:
@@ -34,11 +35,8 @@ class ApplyState:
         return f"{self.base}/{kind}" + ("" if batch is None else f"/batch_id={batch}")
 
     def last_committed(self) -> int | None:
-        try:
-            commits = self.spark.read.parquet(self.path("commits"))
-        except Exception:
-            return None
-        return commits.agg(F.max("batch_id")).first()[0]
+        commits = read_if_there(self.spark, self.path("commits"), "batch_id long")
+        return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
 
 
 def apply_batch(st: ApplyState, events: DataFrame, batch: int) -> None:

@@ -142,10 +142,10 @@ def duplicate_windows(sink: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def read_feed_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed feed as a stream from its first file, with a declared schema."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_feed_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The landed feed as a stream from its first file, with a declared schema; None puts all new files in one batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def read_kafka_feed(spark: SparkSession, servers: str, topic: str) -> DataFrame:
