@@ -1,5 +1,7 @@
 """Operators over whole tables against plain Python, and held-out accuracy of the learnt ones."""
 
+import base64
+import gzip
 import hashlib
 import random
 import re
@@ -133,6 +135,29 @@ def test_archives(spark, tmp_path):
     assert warc.read_warc(warc.write_warc(df.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    body, web = b"<p>made up</p>", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    base32 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    kinds = [  # made-up records: type, content type, more headers, block
+        ("warcinfo", "application/warc-fields", "", b"software: made up\r\n"),
+        ("request", "application/http; msgtype=request", "", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", "application/http;msgtype=response", f"WARC-Payload-Digest: sha1:{base32}\r\n", web + body),
+        ("response", "application/http", f"warc-payload-digest:sha256:{hashlib.sha256(body).hexdigest()}\r\n", web + body),
+        ("response", "application/http", f"WARC-Payload-Digest: sha1:{base32}\r\n", web + body + b"!"),
+        ("revisit", "application/http", f"WARC-Payload-Digest: sha1:{base32}\r\nWARC-Refers-To: <urn:uuid:2>\r\n", web),
+        ("resource", "text/html", "WARC-Target-URI: http://a/\r\n long\r\n", body)]
+    with open(tmp_path / "other.warc.gz", "wb") as out:
+        for i, (kind, content, more, block) in enumerate(kinds):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Type: {content}\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+            out.write(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+    rows = warc.read_warc(spark.createDataFrame([(str(tmp_path / "other.warc.gz"),)], "path string"), str(tmp_path)).collect()
+    assert [r.record_type for r in rows] == [k[0] for k in kinds] and all(r.page_id is None for r in rows)
+    assert [r.valid for r in rows] == [True, True, True, True, False, True, True]
+    assert [r.payload for r in rows] == [kinds[0][3], b"", body, body, body + b"!", None, body]
+    assert [r.payload_digest for r in rows][2:6:3] == [hashlib.sha1(body).hexdigest()] * 2
+    assert (rows[5].refers_to_record, rows[5].payload_bytes, rows[6].url) == ("<urn:uuid:2>", None, "http://a/ long")
+
+
 def test_urls(spark):
     urls = [None, "no scheme", "http://Example.com/en/1", "https://www.example.com/en/1", "http://a.net/es/1?x=1", "http://net/fr/", "http://x.org?u=://com/"]
     urls += [f"http://site{i % 9}.example.org/de/{i}" for i in range(80)] + [f"http://best-casino{i % 3}.example.org/de/{i}" for i in range(30)]

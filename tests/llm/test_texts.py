@@ -1,6 +1,7 @@
 """Per-text operators against plain Python on the same documents."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -85,7 +86,9 @@ def test_licenses(docs, rows, empty):
         for label, template in licenses.TEMPLATES:
             t = re.findall(r"[a-z0-9]+", template.lower())
             telling = {x for x in t if x.encode() in licenses.TELLING}
-            runs = (set(w[k:k + math.ceil(licenses.STRETCH * len(t))]) for k in range(len(w)))
+            foreign = {x.decode() for x in licenses.FOREIGN.get(label, ())}
+            length = math.ceil(licenses.STRETCH * len(t))
+            runs = (set(itertools.takewhile(lambda x: x not in foreign, w[k:k + length])) for k in range(len(w)))
             if any(len(x & set(t)) >= licenses.CONTAINMENT * len(set(t)) and telling <= x for x in runs):
                 also.add(label)
         r = got[i]
@@ -105,6 +108,19 @@ def test_license_notices_across_lines_and_apart(spark):
         "Licensed under CC BY-SA 4.0.": ["cc-by", "cc-by-sa"],
         "Licensed under CC BY 4.0": ["cc-by"],
         "Released under the BSD License": [],
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser\nGeneral Public License": ["lgpl"],
+        "the terms of the GNU Affero General Public License as published": ["agpl"],
+        "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License": ["gpl"],
+        "The contents of this file are subject to the terms of the Common Development and Distribution License. "
+        "You may not use this file except in compliance with the License.": ["cddl"],
+        "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software": ["boost"],
+        "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software": ["mit"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by", "cc-by-nc-sa"],
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
         scattered: [],
     }
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")

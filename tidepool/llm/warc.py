@@ -7,7 +7,9 @@ task that is run again leaves an unused file at worst.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,7 +29,7 @@ LEAST_REVISIT = 1000
 CHUNK = 1 << 16
 BATCH_BYTES = 1 << 22
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-           "payload_digest string, valid boolean, payload binary")
+           "payload_digest string, valid boolean, record_id string, refers_to_record string, payload binary")
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -40,8 +42,26 @@ def _page_uri(page_id: int | None) -> str:
 
 
 def _page_id(uri: str | None) -> int | None:
-    number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page that a record id stands for; None for ids that other writers gave."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(found[1]) if found else None
+
+
+def plain_digest(digest: str) -> tuple[str, str]:
+    """Algorithm and lower-case hex value of a digest header, whose value may be in hex or base32."""
+    name, _, value = digest.strip().partition(":")
+    name = name.lower().replace("-", "")
+    size = hashlib.new(name).digest_size if name in hashlib.algorithms_guaranteed else 0
+    if size and len(value.rstrip("=")) == -(-size * 8 // 5):
+        value = base64.b32decode(value.rstrip("=").upper() + "=" * (-len(value.rstrip("=")) % 8)).hex()
+    return name, value.lower()
+
+
+def holds(digest: str | None, content: bytes) -> bool:
+    """Whether ``content`` has this digest; true for none, and for algorithms that Python lacks."""
+    name, value = plain_digest(digest or "")
+    known = name in hashlib.algorithms_guaranteed and not name.startswith("shake")
+    return not known or hashlib.new(name, content).hexdigest() == value
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -119,21 +139,26 @@ def members(stream) -> Iterator[bytes]:
 
 
 def parse(content: bytes) -> tuple:
-    """A record's fields in the order of RECORDS; ``valid`` tells whether its digests hold."""
+    """A record's fields in the order of RECORDS; ``valid`` tells whether those digests hold that it has.
+
+    Records of any type and writer are taken.  The payload is what follows the HTTP header, or the whole block
+    where there is none.  A missing payload digest is computed; a revisit without one has none.
+    """
     top, _, rest = content.partition(b"\r\n\r\n")
-    version, *lines = top.decode().split("\r\n")
-    head = dict(line.split(": ", 1) for line in lines)
-    size = int(head["Content-Length"])
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", top.decode(errors="replace")).split("\r\n")
+    head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    size = int(head["content-length"])
     if not version.startswith("WARC/") or rest[size:] != b"\r\n\r\n":
         raise ValueError("the record's length differs from its Content-Length")
-    block, revisit = rest[:size], head["WARC-Type"] == "revisit"
-    payload = None if revisit else block.partition(b"\r\n\r\n")[2]
-    digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-    valid = head["WARC-Block-Digest"] == f"sha1:{hashlib.sha1(block).hexdigest()}"
-    if not revisit:
-        valid &= hashlib.sha1(payload).hexdigest() == digest
-    return (_page_id(head["WARC-Record-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"], _page_id(head.get("WARC-Refers-To")),
-            int(head["WARC-Payload-Length"]), digest, valid, payload)
+    block, kind, given = rest[:size], head["warc-type"], head.get("warc-payload-digest")
+    http = head.get("content-type", "").startswith("application/http")
+    payload = None if kind == "revisit" else block.partition(b"\r\n\r\n")[2] if http else block
+    valid = holds(head.get("warc-block-digest"), block) and (payload is None or holds(given, payload))
+    digest = plain_digest(given)[1] if given else None if payload is None else hashlib.sha1(payload).hexdigest()
+    length = head.get("warc-payload-length")
+    number, source = head.get("warc-record-id"), head.get("warc-refers-to")
+    return (_page_id(number), head.get("warc-target-uri"), kind, _page_id(source), int(length) if length else None if payload is None else len(payload),
+            digest, valid, number, source, payload)
 
 
 def read_warc(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
