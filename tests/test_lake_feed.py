@@ -35,3 +35,22 @@ def test_an_empty_batch_adds_nothing(spark, sf0001):
     before = lake.landed_events(spark, base).count()
     lake.land_batch(log.limit(0), base)
     assert lake.landed_events(spark, base).count() == before > 0
+
+
+def test_a_batch_over_many_days_leaves_few_files(spark):
+    """In a stream's session, where adaptive plans are off, too."""
+    base = work_dir(spark, "lake")
+    day = F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 20).cast("int")), "yyyy-MM-dd 10:00:00")
+    log = spark.range(0, 800, 1, 8).select(  # made up for this test
+        F.lit(0).alias("topic_partition"), F.col("id").alias("log_offset"), F.concat(F.lit("trip-"), "id").alias("msg_key"),
+        F.to_json(F.struct(F.lit("Northgate").alias("city"), F.lit(1.5).alias("fare"), day.alias("event_ts"))).alias("msg_value"),
+        day.cast("timestamp").alias("log_time"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lake.land_batch(log, base)
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    events = spark.read.schema(lake.EVENTS).parquet(f"{base}/events")
+    assert events.count() == 800
+    assert len(events.inputFiles()) == 20

@@ -8,11 +8,14 @@ dates between its own first and last.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import logs as L
+from tidepool.session import adaptive_plans
 from tidepool.sources import sinks
 from tidepool.sources.tables import read_if_there
 from tidepool.streaming.windows import ARRIVAL_ORDER
@@ -29,28 +32,37 @@ def first_sends(valid: DataFrame) -> DataFrame:
     return first.select("content", "first.*")
 
 
-def lacking(rows: DataFrame, path: str, schema: str, day: str, key: list[str]) -> DataFrame:
-    """Rows whose ``key`` the table at ``path``, partitioned by ``day``, doesn't hold yet."""
+def lacking(rows: DataFrame, path: str, schema: str, day: str, key: list[str], days: tuple[date | None, date | None]) -> DataFrame:
+    """Rows whose ``key`` the table at ``path``, partitioned by ``day``, doesn't hold yet; ``days`` are their first and last."""
     stored = read_if_there(rows.sparkSession, path, schema)
     if stored is None:
         return rows
-    first, last = rows.agg(F.min(day), F.max(day)).first()
+    first, last = days
     return rows.join(stored.where(F.col(day).between(first, last)).select(day, *key), [day, *key], "left_anti")
 
 
+def _days(rows: DataFrame, day: str) -> tuple[date | None, date | None]:
+    return tuple(rows.agg(F.min(day), F.max(day)).first())
+
+
 def land_batch(raw: DataFrame, base: str) -> None:
-    """Add one batch of feed records to the tables ``events`` and ``quarantine`` under ``base``."""
-    raw = raw.persist()
-    digest = F.sha2(F.concat(F.coalesce(F.sha2("msg_key", 256), F.lit("-")), F.sha2("msg_value", 256)), 256)
-    valid, bad = L.decode_events(raw.withColumn("content", digest))
-    events = first_sends(valid.withColumn("event_date", F.to_date("event_ts")))
-    fresh = lacking(events, f"{base}/events", EVENTS, "event_date", ["content"])
-    sinks.append(fresh.select(*[f.split()[0] for f in EVENTS.split(", ")]), f"{base}/events", ["event_date"])
-    bad = bad.select("topic_partition", "log_offset", "raw_value", F.to_date("log_time").alias("log_date"))
-    bad = lacking(bad.dropDuplicates(["topic_partition", "log_offset"]), f"{base}/quarantine", QUARANTINE, "log_date",
-                  ["topic_partition", "log_offset"])
-    sinks.append(bad, f"{base}/quarantine", ["log_date"])
-    raw.unpersist()
+    """Add one batch of feed records to the tables ``events`` and ``quarantine`` under ``base``.
+
+    Each day's rows are gathered before they are written, so the number of files follows the days of the batch.
+    """
+    with adaptive_plans(raw.sparkSession):
+        digest = F.sha2(F.concat(F.coalesce(F.sha2("msg_key", 256), F.lit("-")), F.sha2("msg_value", 256)), 256)
+        valid, bad = L.decode_events(raw.withColumn("content", digest))
+        valid = valid.withColumn("event_date", F.to_date("event_ts")).persist()
+        bad = bad.select("topic_partition", "log_offset", "raw_value", F.to_date("log_time").alias("log_date")).persist()
+        fresh = lacking(first_sends(valid), f"{base}/events", EVENTS, "event_date", ["content"], _days(valid, "event_date"))
+        columns = [f.split()[0] for f in EVENTS.split(", ")]
+        sinks.write_partitioned(fresh.select(*columns), f"{base}/events", ["event_date"], mode="append")
+        place = ["topic_partition", "log_offset"]
+        unread = lacking(bad.dropDuplicates(place), f"{base}/quarantine", QUARANTINE, "log_date", place, _days(bad, "log_date"))
+        sinks.write_partitioned(unread, f"{base}/quarantine", ["log_date"], mode="append")
+        valid.unpersist()
+        bad.unpersist()
 
 
 def start_lake_feed(stream: DataFrame, base: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
