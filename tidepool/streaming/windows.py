@@ -5,7 +5,9 @@ Each micro-batch is processed by ``foreachBatch`` with state carried in small ta
 * the largest event time seen so far (kept in the commit table), from which every
   record's watermark is derived exactly as it stood at its arrival (records are ordered
   within the batch, and the batch starts from the maximum of all earlier batches);
-* the open windows, ``(window_start, window_end, city, total_fare, trips)``.
+* the open windows, ``(window_start, window_end, city, total_fare, trips)``;
+* with an allowed lateness, the corrected totals: ``settled`` ones, which no record can change
+  any more, by the batch that settled them, and the others in ``corrections``.
 
 A record is late when its window ends at or before its arrival watermark minus the
 allowed lateness; late records change nothing.  A window is emitted when the watermark
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators import incremental as I
 from tidepool.operators import logs as L
+from tidepool.session import adaptive_plans
 from tidepool.sources.tables import read_if_there
 
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, city string, total_fare double, "
@@ -34,7 +37,7 @@ ARRIVAL_ORDER = ("log_time", "topic_partition", "log_offset")
 
 
 class WindowState:
-    """Folders of one window job: ``open``, ``sink`` and ``commits``, each by batch."""
+    """Folders of one window job: ``open``, ``sink``, ``corrections``, ``settled`` and ``commits``, each by batch."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -66,10 +69,15 @@ class WindowState:
 def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: int,
                   lateness_minutes: int, window_minutes: int = 1) -> None:
     """Fold one micro-batch of raw feed records into the window state and sink."""
+    with adaptive_plans(raw.sparkSession):
+        _fold_batch(state, raw, batch, delay_seconds, lateness_minutes, window_minutes)
+
+
+def _fold_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: int, lateness_minutes: int, window_minutes: int) -> None:
     prev, prev_max = state.last_committed_before(batch)
     valid, _ = L.decode_events(raw)
     # The batch is read by several jobs below (bucket bounds, maxima, totals); keep it parsed.
-    valid = valid.persist()
+    valid = valid.select(*ARRIVAL_ORDER, "city", "fare", "event_ts").persist()
     carry = F.lit(prev_max).cast("timestamp") if prev_max is not None else None
     marked = L.arrival_watermark(valid, ARRIVAL_ORDER, "event_ts", delay_seconds, carry_in=carry)
     start, end = L.minute_window("event_ts", window_minutes)
@@ -85,6 +93,7 @@ def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds:
               .groupBy("window_start", "window_end", "city")
               .agg(F.sum("total_fare").alias("total_fare"), F.sum("trips").cast("bigint").alias("trips"),
                    F.max("_touched").alias("_touched")))
+    merged = merged.persist()  # the sink, the corrections and the open windows are all cut from it
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
     mark_now = (F.lit(new_max).cast("timestamp") - delay) if new_max is not None else F.lit(None).cast("timestamp")
     mark_before = (F.lit(prev_max).cast("timestamp") - delay) if prev_max is not None else F.lit(None).cast("timestamp")
@@ -97,15 +106,20 @@ def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds:
     (emit.select(*cols, F.lit(batch).alias("batch_id")).write.mode("overwrite")
      .json(state.path("sink", batch)))
     if lateness_minutes > 0:
-        # Corrections land as upserts keyed by window and city: this batch's table is the
-        # previous one with the re-fired rows replacing theirs.
+        # Corrections land as upserts keyed by window and city: the previous batch's table with
+        # the re-fired rows replacing theirs.  Windows past their lateness never change again, so
+        # they are set aside and later batches rewrite only the others.
         previous = (state.spark.read.schema(WINDOW_SCHEMA).parquet(state.path("corrections", prev))
                     if prev is not None else None)
         upserted = I.merge_upsert(previous, emit.select(*cols), ["window_start", "city"],
                                   ["window_end", "total_fare", "trips"], check_unique=False)
-        upserted.select(*cols).write.mode("overwrite").parquet(state.path("corrections", batch))
+        upserted = upserted.select(*cols).persist()
+        upserted.where(final).write.mode("overwrite").parquet(state.path("settled", batch))
+        upserted.where(~final).write.mode("overwrite").parquet(state.path("corrections", batch))
+        upserted.unpersist()
     still_open.select(*cols).write.mode("overwrite").parquet(state.path("open", batch))
     state.commit(batch, new_max)
+    merged.unpersist()
     valid.unpersist()
 
 
@@ -133,7 +147,8 @@ def final_corrections(spark: SparkSession, base: str) -> DataFrame:
     last, _ = state.last_committed_before(1 << 62)
     if last is None:
         return spark.createDataFrame([], WINDOW_SCHEMA)
-    return spark.read.schema(WINDOW_SCHEMA).parquet(state.path("corrections", last))
+    settled = spark.read.schema(WINDOW_SCHEMA + ", batch_id long").parquet(state.path("settled")).where(F.col("batch_id") <= last)
+    return settled.drop("batch_id").unionByName(spark.read.schema(WINDOW_SCHEMA).parquet(state.path("corrections", last)))
 
 
 def duplicate_windows(sink: DataFrame) -> DataFrame:
