@@ -23,6 +23,11 @@ def parse_utc_seconds(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a column of its own, worked out once a row; a plain one is worked out again in each filter above it."""
+    return F.explode(F.array(value))
+
+
 def decode_events(log: DataFrame, value: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """Split records into typed events and a quarantine of values that do not parse.
 
@@ -31,10 +36,10 @@ def decode_events(log: DataFrame, value: str = "msg_value") -> tuple[DataFrame,
     ``(valid, quarantine)``: the first with the typed event columns, the second with the
     raw value.
     """
-    parsed = log.withColumn("_ok_json", F.try_parse_json(F.col(value)).isNotNull()).withColumn(
-        "_e", F.from_json(F.col(value), EVENT_FIELDS, {"allowNonNumericNumbers": "false"}))
-    parsed = parsed.withColumn("_ts", parse_utc_seconds(F.col("_e.event_ts")))
-    valid_flag = F.col("_ok_json") & F.col("_e.fare").isNotNull() & F.col("_ts").isNotNull()
+    fields = F.from_json(F.col(value), EVENT_FIELDS, {"allowNonNumericNumbers": "false"})
+    parsed = log.withColumn("_json", _once(F.struct(F.try_parse_json(F.col(value)).isNotNull().alias("ok"), fields.alias("e"))))
+    parsed = parsed.withColumn("_e", F.col("_json.e")).withColumn("_ts", _once(parse_utc_seconds(F.col("_json.e.event_ts"))))
+    valid_flag = F.col("_json.ok") & F.col("_e.fare").isNotNull() & F.col("_ts").isNotNull()
     base = [c for c in log.columns if c != value]
     valid = parsed.where(valid_flag).select(
         *base, F.col("_e.trip_id").alias("trip_id"), F.col("_e.city").alias("city"),
