@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, spark_rows
 from tidepool.plans import graph as P
@@ -137,3 +138,29 @@ def test_communities_are_settled_and_whole(spark, sf001):
     rows = P.airport_communities(spark, sf001).collect()
     assert all(0 < r.top_country_share <= 1 for r in rows)
     assert sum(r.airports for r in rows) == len(verts) == len(of)
+
+
+def test_moves_apart_add_up(spark):
+    """Moves that touch no community twice raise modularity by the sum of what each promises alone."""
+    from tidepool.operators import graph as G
+    links = [(f"{i:02d}", f"{i * j % 40:02d}") for i in range(1, 40) for j in (2, 3, 7)]
+    adj = G._undirected(spark.createDataFrame(links, "src string, dst string")).localCheckpoint()
+    deg = adj.groupBy("u").agg(F.sum("w").alias("k"))
+    two_m = deg.agg(F.sum("k")).first()[0]
+    comm = deg.select(F.col("u").alias("v"), F.concat(F.lit("c"), F.col("u").cast("int") % 12).alias("c"))
+    moves = G._best_moves(adj, deg, comm, two_m).localCheckpoint()
+    going = moves.join(G._apart(moves), "v")
+    promised, best = going.agg(F.sum("more"), F.max("more")).first()
+    moved = moves.join(going.select("v", "goes"), "v", "left").select("v", F.when(F.col("goes"), F.col("new_c")).otherwise(F.col("c")).alias("c"))
+    rise = (G.modularity(adj, moved) - G.modularity(adj, comm)) * two_m ** 2
+    assert going.count() > 1 and best == moves.agg(F.max("more")).first()[0]
+    assert rise == pytest.approx(2 * promised, rel=1e-9)
+
+
+def test_communities_settle_in_few_rounds(spark, sf001, monkeypatch):
+    from tidepool.operators import graph as G
+    stored, keep = [], G._stored
+    monkeypatch.setattr(G, "_stored", lambda df: stored.append(1) or keep(df))
+    g = P.load_air_graph(spark, sf001)
+    G.louvain_local_moves(g.airports, g.edges)
+    assert len(stored) < 30

@@ -20,6 +20,8 @@ from tidepool.session import checkpoint_dir, work_dir
 
 # Rounds of an iterative job between two checkpoints.
 CHECKPOINT_EVERY = 5
+# Community moves made at once: one in ``HALF`` at first, one in ``LEAST_SHARE`` before only independent ones are.
+HALF, LEAST_SHARE = 2, 4
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -208,57 +210,66 @@ def modularity(adj: DataFrame, comm: DataFrame) -> float:
     return (inside or 0) / all_w - squares / all_w ** 2 if all_w else 0.0
 
 
-def _raising_moves(adj: DataFrame, deg: DataFrame, comm: DataFrame, two_m: int) -> DataFrame:
-    """Each vertex's best move, ``(v, new_c, more)``, if it alone would raise modularity.
+def _best_moves(adj: DataFrame, deg: DataFrame, comm: DataFrame, two_m: int) -> DataFrame:
+    """Each vertex's best move: ``(v, c, new_c, more, inside, k, tot)``; ``more`` is above 0 if it alone would raise modularity.
 
     A vertex can join a neighbour's community or leave for one of its own.  ``more`` is the
-    rise times a constant; whole numbers keep it exact.
+    rise times a constant; whole numbers keep it exact.  ``inside`` is the vertex's weight within its
+    community and ``tot`` that community's degree: they tell the modularity of ``comm`` without another join.
     """
-    own = comm.join(deg.withColumnRenamed("u", "v"), "v")
-    links = (adj.where("u <> v").join(comm.select(F.col("v").alias("u"), F.col("c").alias("cn")), "u").select("v", "cn", "w")
-             .unionByName(own.select("v", F.col("c").alias("cn"), F.lit(0).cast("long").alias("w")))
-             .groupBy("v", "cn").agg(F.sum("w").alias("k_in")))
+    own = comm.join(deg.withColumnRenamed("u", "v"), "v", "left").select("v", "c", F.coalesce("k", F.lit(0)).alias("k"))
+    loop = F.when(F.col("u") == F.col("v"), F.col("w")).otherwise(0)
+    links = (adj.join(comm.select(F.col("v").alias("u"), F.col("c").alias("cn")), "u")
+             .select("v", "cn", (F.col("w") - loop).alias("w"), loop.alias("loop"))
+             .unionByName(own.select("v", F.col("c").alias("cn"), F.lit(0).cast("long").alias("w"), F.lit(0).cast("long").alias("loop")))
+             .groupBy("v", "cn").agg(F.sum("w").alias("k_in"), F.sum("loop").alias("loop")))
     tot = own.groupBy(F.col("c").alias("cn")).agg(F.sum("k").alias("tot"))
     stays = F.col("cn") == F.col("c")
     gain = F.col("k_in") * two_m - F.col("k") * (F.col("tot") - F.when(stays, F.col("k")).otherwise(0))
     best = (links.join(tot, "cn").join(own, "v").withColumn("gain", gain).groupBy("v")
-            .agg(F.max(F.struct("gain", "cn")).alias("b"), F.max(F.when(stays, F.struct("gain", "c"))).alias("stay")))
+            .agg(F.max(F.struct("gain", "cn")).alias("b"),
+                 F.max(F.when(stays, F.struct("gain", "c", (F.col("k_in") + F.col("loop")).alias("inside"), "k", "tot"))).alias("stay")))
     alone = F.md5(F.concat_ws(":", "v", "stay.c"))
-    return best.select("v", F.when(F.col("b.gain") >= 0, F.col("b.cn")).otherwise(alone).alias("new_c"),
-                       (F.greatest("b.gain", F.lit(0)) - F.col("stay.gain")).alias("more")).where("more > 0")
+    return best.select("v", "stay.c", F.when(F.col("b.gain") >= 0, F.col("b.cn")).otherwise(alone).alias("new_c"),
+                       (F.greatest("b.gain", F.lit(0)) - F.col("stay.gain")).alias("more"), "stay.inside", "stay.k", "stay.tot")
 
 
-def _move_until_settled(adj: DataFrame, comm: DataFrame, rounds: int | None = None) -> tuple[DataFrame, float, bool]:
+def _apart(moves: DataFrame) -> DataFrame:
+    """Moves of which no two touch the same community, so that their rises add up; the best one is among them."""
+    rise = F.struct("more", "v")
+    raising = moves.where("more > 0")
+    top = (raising.select(F.explode(F.array("c", "new_c")).alias("at"), rise.alias("rise"))
+           .groupBy("at").agg(F.max("rise").alias("rise")))
+    first = top.groupBy("rise").agg(F.count(F.lit(1)).alias("n")).where("n = 2")
+    return first.select("rise.v", F.lit(True).alias("goes"))
+
+
+def _move_until_settled(adj: DataFrame, comm: DataFrame, rounds: int | None = None) -> tuple[DataFrame, bool]:
     """Move vertices between the communities of ``comm`` while that raises modularity.
 
-    Each round the vertices whose best move leads to a lesser community id move at once, in the next
-    round those it leads to a greater one, so that two never swap places.  If their moves together
-    don't raise modularity, a smaller hashed share is tried, down to the single best move, which
-    always does.  Returns the communities, their modularity and whether any vertex moved.
+    Each round a hashed half of the vertices make their best moves at once.  The next round's weights show
+    whether modularity rose; if not, the moves are taken back and a smaller share is tried, at last only moves
+    that don't affect each other, which always raise it.  Returns the communities and whether any vertex moved.
     """
     deg = _stored(adj.groupBy("u").agg(F.sum("w").alias("k")))
     two_m = deg.agg(F.sum("k")).first()[0] or 0
-    best_q, moves, share, moved, down = modularity(adj, comm), None, 1, False, True
-    for _ in itertools.count() if rounds is None else range(rounds):
-        if moves is None:
-            moves = _stored(_raising_moves(adj, deg, comm, two_m))
-            left = moves.count()
+    kept, best, share, moved = None, None, HALF, False
+    for n in itertools.count() if rounds is None else range(rounds + 1):
+        moves = _stored(_best_moves(adj, deg, comm, two_m))
+        inside, squares, raising = moves.agg(F.sum("inside"), F.sum(F.col("k") * F.col("tot")), F.count_if(F.col("more") > 0)).first()
+        score = (inside or 0) * two_m - (squares or 0)
+        if kept is None or score > best:
+            moved, kept, best, left, share = kept is not None, moves, score, raising, max(HALF, share // 2)
+        else:
+            share *= 2
         if not left:
             break
-        single = share > left
-        if single:
-            movers = moves.orderBy(F.desc("more"), "v").limit(1)
+        if share > LEAST_SHARE:
+            chosen, goes = kept.join(_apart(kept), "v", "left"), F.col("goes").isNotNull()
         else:
-            movers = moves.where(F.pmod(F.xxhash64("v", "new_c", "more"), F.lit(share)) == 0)
-        leads = F.lit(True) if single else F.col("new_c") < F.col("c") if down else F.col("new_c") > F.col("c")
-        proposal = _stored(comm.join(movers, "v", "left").select("v", F.when(leads & F.col("new_c").isNotNull(), F.col("new_c")).otherwise(F.col("c")).alias("c")))
-        q = modularity(adj, proposal)
-        if single or q > best_q:
-            comm, best_q, moves, share, moved = proposal, q, None, max(1, share // 2), True
-        elif not down:
-            share *= 2
-        down = not down
-    return comm, best_q, moved
+            chosen, goes = kept, (F.col("more") > 0) & (F.pmod(F.xxhash64("v", F.lit(n)), F.lit(share)) == 0)
+        comm = chosen.select("v", F.when(goes, F.col("new_c")).otherwise(F.col("c")).alias("c"))
+    return kept.select("v", "c"), moved
 
 
 def _own_communities(vertices: DataFrame) -> DataFrame:
@@ -271,7 +282,9 @@ def louvain_local_moves(vertices: DataFrame, edges: DataFrame, rounds: int | Non
     Ends when no vertex's move is left that raises modularity, or after ``rounds`` if given.
     Returns ``(v, c)`` and the final modularity.
     """
-    return _move_until_settled(_stored(_undirected(edges)), _stored(_own_communities(vertices)), rounds)[:2]
+    adj = _stored(_undirected(edges))
+    comm, _ = _move_until_settled(adj, _stored(_own_communities(vertices)), rounds)
+    return comm, modularity(adj, comm)
 
 
 def contract(adj: DataFrame, comm: DataFrame) -> DataFrame:
@@ -289,8 +302,8 @@ def louvain(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, float]:
     """
     adj, comm = _stored(_undirected(edges)), _stored(_own_communities(vertices))
     while True:
-        comm, q, _ = _move_until_settled(adj, comm)
-        merged, _, moved = _move_until_settled(_stored(contract(adj, comm)), comm.select(F.col("c").alias("v"), "c").distinct())
+        comm, _ = _move_until_settled(adj, comm)
+        merged, moved = _move_until_settled(_stored(contract(adj, comm)), comm.select(F.col("c").alias("v"), "c").distinct())
         if not moved:
-            return comm, q
+            return comm, modularity(adj, comm)
         comm = _stored(comm.join(merged.toDF("c", "whole"), "c").select("v", F.col("whole").alias("c")))
