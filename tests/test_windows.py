@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
+from tidepool.operators import logs as L
 from tidepool.session import work_dir
 from tidepool.streaming import windows as W
 
@@ -24,3 +26,21 @@ def test_settled_corrections_are_not_written_again(spark):
     totals = W.final_corrections(spark, state.base).select(F.date_format("window_start", "HH:mm"), "total_fare", "trips")
     assert sorted(spark_rows(totals)) == [("10:00", 1.0, 1), ("10:20", 6.0, 2), ("10:22", 3.0, 1)]
     assert spark.read.schema(W.WINDOW_SCHEMA).parquet(state.path("corrections", 2)).count() == 0
+
+
+@pytest.mark.parametrize("delay", [5, 65, 605])
+def test_late_events_are_told_without_ordering_all_events(spark, monkeypatch, delay):
+    """Only windows are put in order; the events kept are those that the watermark at their arrival lets in."""
+    n = F.col("id")  # made up for this test: arrivals two a second, event times up to 20 minutes behind
+    behind = F.when(n % 7 == 0, n * 37 % 1200).otherwise(n % 3)
+    events = spark.range(6000).select(
+        F.timestamp_seconds(1704067200 + F.floor(n / 2)).alias("log_time"), (n % 2).alias("topic_partition"), n.alias("log_offset"),
+        F.timestamp_seconds(1704067200 + F.floor(n / 2) - behind).alias("event_ts")).cache()
+    marked = L.arrival_watermark(events, W.ARRIVAL_ORDER, "event_ts", delay)
+    marked = marked.withColumn("window_end", L.minute_window("event_ts")[1])
+    want = sorted(spark_rows(marked.where("watermark is null or window_end > watermark").select("log_offset", "window_end")))
+    ordered, buckets = [], L.range_buckets
+    monkeypatch.setattr(L, "range_buckets", lambda df, *rest: ordered.append(df.count()) or buckets(df, *rest))
+    kept = L.drop_late(events, W.ARRIVAL_ORDER, "event_ts", F.expr(f"make_dt_interval(0, 0, 0, {delay})"))
+    assert sorted(spark_rows(kept.select("log_offset", "window_end"))) == want
+    assert 0 < len(want) < 6000 and sum(ordered) < 200

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.joins import lookup_join
 from tidepool.operators.relational import latest_per_key, number_rows, range_buckets
 
 EVENT_FIELDS = "trip_id string, city string, fare double, event_ts string"
@@ -123,6 +124,30 @@ def arrival_watermark(events: DataFrame, order: Sequence[str], ts: str, delay_se
             .drop("_bucket", "_carry"))
 
 
+def drop_late(events: DataFrame, order: Sequence[str], ts: str, delay: Column, minutes: int = 1) -> DataFrame:
+    """Add the tumbling window of ``ts`` and drop events whose window had closed before they arrived.
+
+    A window closes with the first arrival whose ``ts``, less the delay, reaches the window's end.  So the first
+    arrival per window is enough to tell late events, and only this small table is put in order, not the events.
+    """
+    start, end = minute_window(ts, minutes)
+    windowed = events.withColumn("window_start", start).withColumn("window_end", end)
+    reached, _ = minute_window("_reached", minutes)
+    closing = (events.select((F.col(ts) - delay).alias("_reached"), *order).withColumn("window_end", reached)
+               .groupBy("window_end").agg(F.min(F.struct(*order)).alias("_first")))
+    ends = windowed.select("window_end").distinct().withColumn("_first", F.lit(None).cast(closing.schema["_first"].dataType))
+    ends = closing.unionByName(ends).groupBy("window_end").agg(F.min("_first").alias("_first"))
+    # An arrival that reaches a later end has reached all earlier ones, too.
+    tagged, _ = range_buckets(ends, ["window_end"])
+    later = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tagged.groupBy("_bucket").agg(F.min("_first").alias("_bfirst")).select("_bucket", F.min("_bfirst").over(later).alias("_carry"))
+    inside = Window.partitionBy("_bucket").orderBy(F.desc("window_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closed = (tagged.withColumn("_first", F.min("_first").over(inside)).join(F.broadcast(carry), "_bucket")
+              .select("window_end", F.least("_first", "_carry").alias("_closed")).where(F.col("_closed").isNotNull()))
+    late = F.coalesce(F.col("_closed") < F.struct(*order), F.lit(False))
+    return lookup_join(windowed, closed, "window_end", "left").where(~late).drop("_closed")
+
+
 def minute_window(ts: str, minutes: int = 1) -> tuple[Column, Column]:
     """Tumbling window bounds ``[start, start + size)`` containing ``ts``."""
     w = F.window(F.col(ts), f"{minutes} minute")

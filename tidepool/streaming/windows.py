@@ -2,9 +2,9 @@
 
 Each micro-batch is processed by ``foreachBatch`` with state carried in small tables:
 
-* the largest event time seen so far (kept in the commit table), from which every
-  record's watermark is derived exactly as it stood at its arrival (records are ordered
-  within the batch, and the batch starts from the maximum of all earlier batches);
+* the largest event time seen so far (kept in the commit table): a record is judged by the
+  watermark exactly as it stood at its arrival, from the maximum of all earlier batches and
+  the earlier arrivals of its own;
 * the open windows, ``(window_start, window_end, city, total_fare, trips)``;
 * with an allowed lateness, the corrected totals: ``settled`` ones, which no record can change
   any more, by the batch that settled them, and the others in ``corrections``.
@@ -75,18 +75,17 @@ def process_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds:
 
 def _fold_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: int, lateness_minutes: int, window_minutes: int) -> None:
     prev, prev_max = state.last_committed_before(batch)
-    valid, _ = L.decode_events(raw)
-    # The batch is read by several jobs below (bucket bounds, maxima, totals); keep it parsed.
-    valid = valid.select(*ARRIVAL_ORDER, "city", "fare", "event_ts").persist()
-    carry = F.lit(prev_max).cast("timestamp") if prev_max is not None else None
-    marked = L.arrival_watermark(valid, ARRIVAL_ORDER, "event_ts", delay_seconds, carry_in=carry)
-    start, end = L.minute_window("event_ts", window_minutes)
-    marked = marked.withColumn("window_start", start).withColumn("window_end", end)
+    # The batch is read by several jobs below (maxima, first arrivals, totals); keep it parsed.  The maximum comes first,
+    # as its single stage parses on all cores; stages that run side by side would wait for each other's rows.
+    valid = L.decode_events(raw)[0].select(*ARRIVAL_ORDER, "city", "fare", "event_ts").persist()
+    batch_max = valid.agg(F.max("event_ts")).first()[0]
     lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lateness_minutes), F.lit(0))
-    kept = marked.where(~F.coalesce(F.col("window_end") <= F.col("watermark") - lateness, F.lit(False)))
+    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    kept = L.drop_late(valid, ARRIVAL_ORDER, "event_ts", delay + lateness, window_minutes)
+    if prev_max is not None:  # windows that earlier batches closed
+        kept = kept.where(F.col("window_end") > F.lit(prev_max).cast("timestamp") - delay - lateness)
     fresh = kept.groupBy("window_start", "window_end", "city").agg(
         F.sum("fare").alias("total_fare"), F.count(F.lit(1)).alias("trips"))
-    batch_max = valid.agg(F.max("event_ts")).first()[0]
     new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
     merged = (state.open_windows(prev).withColumn("_touched", F.lit(False))
               .unionByName(fresh.withColumn("_touched", F.lit(True)))
@@ -94,7 +93,6 @@ def _fold_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: i
               .agg(F.sum("total_fare").alias("total_fare"), F.sum("trips").cast("bigint").alias("trips"),
                    F.max("_touched").alias("_touched")))
     merged = merged.persist()  # the sink, the corrections and the open windows are all cut from it
-    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
     mark_now = (F.lit(new_max).cast("timestamp") - delay) if new_max is not None else F.lit(None).cast("timestamp")
     mark_before = (F.lit(prev_max).cast("timestamp") - delay) if prev_max is not None else F.lit(None).cast("timestamp")
     closed_now = F.coalesce(F.col("window_end") <= mark_now, F.lit(False))
