@@ -44,3 +44,14 @@ def test_late_events_are_told_without_ordering_all_events(spark, monkeypatch, de
     kept = L.drop_late(events, W.ARRIVAL_ORDER, "event_ts", F.expr(f"make_dt_interval(0, 0, 0, {delay})"))
     assert sorted(spark_rows(kept.select("log_offset", "window_end"))) == want
     assert 0 < len(want) < 6000 and sum(ordered) < 200
+
+
+def test_typed_events_follow_the_decoding_rules(spark):
+    values = ['{"city": "A", "fare": 1.5, "event_ts": "2024-01-01 10:00:00"}', '{"city": "A", "fare": "n/a", "event_ts": "2024-01-01 10:00:00"}',
+              '{"city": "A", "fare": 1.5}', '{"city": "A", "fare": 1.5, "event_ts": "2024-01-01 10:00:00"', "{'fare': 1, \"event_ts\": \"2024-01-01 10:00:00\"}",
+              '{"fare": 1, "fare": 2, "event_ts": "2024-01-01 10:00:00"}', '{"city": null, "fare": 2, "event_ts": "2024-01-01 10:00:00"}', None]
+    log = spark.createDataFrame(list(enumerate(values)), "log_offset long, msg_value string")  # made up, some corrupted on purpose
+    typed = L.typed_events(log)
+    assert typed.count() == len(values)
+    valid = L.decode_events(log)[0].select(*typed.columns)
+    assert sorted(spark_rows(typed.where("event_ts is not null"))) == sorted(spark_rows(valid)) and valid.count() == 2

@@ -29,6 +29,24 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _parsed(value: str) -> Column:
+    """``ok`` for well-formed JSON and ``e``, its typed event fields."""
+    fields = F.from_json(F.col(value), EVENT_FIELDS, {"allowNonNumericNumbers": "false"})
+    return F.struct(F.try_parse_json(F.col(value)).isNotNull().alias("ok"), fields.alias("e"))
+
+
+def typed_events(log: DataFrame, value: str = "msg_value") -> DataFrame:
+    """Every record with its event's ``city``, ``fare`` and ``event_ts``; ``event_ts`` is null unless the value is valid.
+
+    The rules are those of :func:`decode_events`.  For callers that persist the rows before they filter them: without a
+    filter above it, each value is parsed once in a plain projection, the fastest way.
+    """
+    parsed = log.withColumn("_json", _parsed(value))
+    valid = F.col("_json.ok") & F.col("_json.e.fare").isNotNull()
+    return parsed.select(*[c for c in log.columns if c != value], F.col("_json.e.city").alias("city"), F.col("_json.e.fare").alias("fare"),
+                         F.when(valid, parse_utc_seconds(F.col("_json.e.event_ts"))).alias("event_ts"))
+
+
 def decode_events(log: DataFrame, value: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """Split records into typed events and a quarantine of values that do not parse.
 
@@ -37,8 +55,7 @@ def decode_events(log: DataFrame, value: str = "msg_value") -> tuple[DataFrame,
     ``(valid, quarantine)``: the first with the typed event columns, the second with the
     raw value.
     """
-    fields = F.from_json(F.col(value), EVENT_FIELDS, {"allowNonNumericNumbers": "false"})
-    parsed = log.withColumn("_json", _once(F.struct(F.try_parse_json(F.col(value)).isNotNull().alias("ok"), fields.alias("e"))))
+    parsed = log.withColumn("_json", _once(_parsed(value)))
     parsed = parsed.withColumn("_e", F.col("_json.e")).withColumn("_ts", _once(parse_utc_seconds(F.col("_json.e.event_ts"))))
     valid_flag = F.col("_json.ok") & F.col("_e.fare").isNotNull() & F.col("_ts").isNotNull()
     base = [c for c in log.columns if c != value]

@@ -77,8 +77,9 @@ def _fold_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: i
     prev, prev_max = state.last_committed_before(batch)
     # The batch is read by several jobs below (maxima, first arrivals, totals); keep it parsed.  The maximum comes first,
     # as its single stage parses on all cores; stages that run side by side would wait for each other's rows.
-    valid = L.decode_events(raw)[0].select(*ARRIVAL_ORDER, "city", "fare", "event_ts").persist()
-    batch_max = valid.agg(F.max("event_ts")).first()[0]
+    parsed = L.typed_events(raw).select(*ARRIVAL_ORDER, "city", "fare", "event_ts").persist()
+    batch_max = parsed.agg(F.max("event_ts")).first()[0]
+    valid = parsed.where(F.col("event_ts").isNotNull())
     lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lateness_minutes), F.lit(0))
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
     kept = L.drop_late(valid, ARRIVAL_ORDER, "event_ts", delay + lateness, window_minutes)
@@ -118,7 +119,7 @@ def _fold_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: i
     still_open.select(*cols).write.mode("overwrite").parquet(state.path("open", batch))
     state.commit(batch, new_max)
     merged.unpersist()
-    valid.unpersist()
+    parsed.unpersist()
 
 
 def start_window_job(stream: DataFrame, base: str, checkpoint: str, delay_seconds: int = 5,
