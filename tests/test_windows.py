@@ -55,3 +55,23 @@ def test_typed_events_follow_the_decoding_rules(spark):
     assert typed.count() == len(values)
     valid = L.decode_events(log)[0].select(*typed.columns)
     assert sorted(spark_rows(typed.where("event_ts is not null"))) == sorted(spark_rows(valid)) and valid.count() == 2
+
+
+def test_event_times_are_read_by_a_cast_only_when_spelled_in_full(spark):
+    texts = ["2024-01-01 10:00:00", "0001-01-01 00:00:00", "1582-10-10 01:02:03", "2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60",
+             "2024-01-01", "2024-1-1 1:1:1", "2024-01-01T10:00:00", "2024-01-01 10:00:00 ", "2024-01-01 10:00:00\n", "2024-01-01 10:00:00.5", "10:00:00", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")  # made up, most of them invalid on purpose
+    read = rows.select("n", L.parse_utc_seconds(F.col("text")).cast("string").alias("ts"))
+    assert sorted(spark_rows(read.where("ts is not null"))) == [(n, texts[n]) for n in range(3)]
+    assert "cast(concat(text" in read._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_a_kept_batch_has_its_arrival_in_one_column(spark, monkeypatch):
+    kept, drop_late = [], L.drop_late
+    monkeypatch.setattr(L, "drop_late", lambda events, *rest: kept.append(events.columns) or drop_late(events, *rest))
+    raw = spark.createDataFrame([_record(0, "10:00", 1.0), _record(1, "10:20", 2.0)],  # made up for this test
+                                "topic_partition int, log_offset long, msg_key string, msg_value string, log_time string")
+    state = W.WindowState(spark, work_dir(spark, "windows"))
+    W.process_batch(state, raw.withColumn("log_time", F.col("log_time").cast("timestamp")), 0, 5, 0)
+    assert kept == [["arrival", "city", "fare", "event_ts"]]
+    assert spark_rows(W.read_sink(spark, state.base).select("total_fare", "trips")) == [(1.0, 1)]

@@ -21,7 +21,10 @@ EVENT_FIELDS = "trip_id string, city string, fare double, event_ts string"
 
 def parse_utc_seconds(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` in UTC to a timestamp; null when it does not parse."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    # A cast takes a fraction of a pattern's time, but reads other spellings, too; it gets only text spelled in full.
+    in_full = text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    return F.when(in_full, F.concat(text, F.lit("Z")).try_cast("timestamp")).otherwise(
+        F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
 
 
 def _once(value: Column) -> Column:

@@ -77,12 +77,13 @@ def _fold_batch(state: WindowState, raw: DataFrame, batch: int, delay_seconds: i
     prev, prev_max = state.last_committed_before(batch)
     # The batch is read by several jobs below (maxima, first arrivals, totals); keep it parsed.  The maximum comes first,
     # as its single stage parses on all cores; stages that run side by side would wait for each other's rows.
-    parsed = L.typed_events(raw).select(*ARRIVAL_ORDER, "city", "fare", "event_ts").persist()
+    # The arrival is one column, as Spark tries to compress each plain number it keeps, which these don't repay.
+    parsed = L.typed_events(raw).select(F.struct(*ARRIVAL_ORDER).alias("arrival"), "city", "fare", "event_ts").persist()
     batch_max = parsed.agg(F.max("event_ts")).first()[0]
     valid = parsed.where(F.col("event_ts").isNotNull())
     lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lateness_minutes), F.lit(0))
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    kept = L.drop_late(valid, ARRIVAL_ORDER, "event_ts", delay + lateness, window_minutes)
+    kept = L.drop_late(valid, ["arrival"], "event_ts", delay + lateness, window_minutes)
     if prev_max is not None:  # windows that earlier batches closed
         kept = kept.where(F.col("window_end") > F.lit(prev_max).cast("timestamp") - delay - lateness)
     fresh = kept.groupBy("window_start", "window_end", "city").agg(
